@@ -25,13 +25,16 @@ def bounded_rows(df: DataFrame, max_rows: int) -> bool:
 
 
 def broadcast_if_small(df: DataFrame,
-                       max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                       max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                       persist: bool = False) -> DataFrame:
     """Mark ``df`` for broadcast when its size is proven small.
 
-    The side is persisted first so that the count and the join read the same
-    rows without computing them twice.
+    With ``persist`` (for a derived side such as an aggregate) the side is
+    cached first, so the count and the join use the same rows without
+    computing them twice; a stored table is simply counted.
     """
-    df = df.persist()
+    if persist:
+        df = df.persist()
     if bounded_rows(df, max_rows):
         return F.broadcast(df)
     return df

@@ -9,8 +9,10 @@ can hold a large share of all lines. The history is therefore split by
    within the day; in-day predecessors come from ``lag`` there;
 2. a customer-day summary (one row per customer and distinct order day,
    bounded by the calendar, not by the data volume) carries each day's last
-   line, line count and therapy-day totals; a window over it gives every day
-   its previous day's last line and the customer-wide totals;
+   line, line count and therapy-day totals. It is a plain aggregate with
+   map-side combining, so it shuffles customer-days, not lines. A window
+   over it gives every day its previous day's last line and the
+   customer-wide totals;
 3. the summary is joined back on (``cust_no``, day), which the lines are
    already partitioned by, so the fact table is shuffled once.
 
@@ -65,6 +67,19 @@ def with_history(lines: DataFrame, carry: dict[str, Column] | None = None,
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     lines = lines.withColumn(DAY, day_key()).withColumns(
         {f"_c_{k}": v for k, v in carry.items()})
+    # Struct comparison orders field by field with nulls first, which is the
+    # history order; the day summary therefore needs no window and is
+    # combined map-side before its (narrow) shuffle.
+    pos = F.struct(*order)
+    days = lines.groupBy("cust_no", DAY).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max("transaction_dte").alias("_date"),
+        F.max_by(F.struct("pharm_no", "product_atc"), pos).alias("_last"),
+        F.sum("mixed_dot").alias("_dot_sum"),
+        F.count("mixed_dot").alias("_dot_n"),
+        *[F.max_by(f"_c_{k}", F.when(F.col(f"_c_{k}").isNotNull(), pos))
+          .alias(f"_lc_{k}") for k in carry],
+    )
     lines = lines.withColumns({
         "_rn": F.row_number().over(w),
         "_lag_pharm": F.lag("pharm_no").over(w),
@@ -72,16 +87,6 @@ def with_history(lines: DataFrame, carry: dict[str, Column] | None = None,
         **{f"_in_{k}": F.last(f"_c_{k}", ignorenulls=True).over(before)
            for k in carry},
     })
-    days = lines.groupBy("cust_no", DAY).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max("transaction_dte").alias("_date"),
-        F.max_by(F.struct("pharm_no", "product_atc"), "_rn").alias("_last"),
-        F.sum("mixed_dot").alias("_dot_sum"),
-        F.count("mixed_dot").alias("_dot_n"),
-        *[F.max_by(f"_c_{k}", F.when(F.col(f"_c_{k}").isNotNull(),
-                                     F.col("_rn"))).alias(f"_lc_{k}")
-          for k in carry],
-    )
     wc = customer_day_window()
     wc_before = wc.rowsBetween(Window.unboundedPreceding, -1)
     wc_all = Window.partitionBy("cust_no")

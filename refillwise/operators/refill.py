@@ -75,7 +75,7 @@ def refill_lines(classified: DataFrame, early: float = 0.9,
     null or zero divisor), the early and late flags and ``adherence_score``.
     Lines with a null ``pharm_no`` still end the previous gap.
     """
-    stats = broadcast_if_small(product_dot_stats(classified))
+    stats = broadcast_if_small(product_dot_stats(classified), persist=True)
     lines = classified.join(stats, PRODUCT_KEYS, "left")
     carry = {"rem": F.when(is_remaining(), F.struct(
         F.col("median_DOT_per_product").alias("m")))}
@@ -102,17 +102,17 @@ def recent_lines(lines: DataFrame, days: int = 240) -> DataFrame:
 
 
 def refill_trend_groups(lines: DataFrame, recent_days: int = 240,
-                        extra_keys: list[str] | None = None) -> DataFrame:
+                        classified: DataFrame | None = None) -> DataFrame:
     """Mean refill gap per customer, product and class, overall and recent.
 
     ``refill_trend`` is 1 (Improving) when the recent mean is below the
     overall one, -1 (Declining) when above, else 0 (Stable, also when either
-    is null). ``_lines`` is the group's line count. With ``extra_keys`` the
-    line count is also split by those keys (e.g. the line's segment) into
-    ``_split`` rows; the trend itself is always per group.
+    is null). ``_lines`` is the group's line count. The cutoff is taken from
+    ``classified`` when given (a cheaper plan than the refill lines).
     """
     rem = lines.where(is_remaining())
-    cutoff = recent_cutoff(lines, recent_days)
+    cutoff = recent_cutoff(classified if classified is not None else lines,
+                           recent_days)
     gap = F.col("days_since_prev")
     groups = rem.groupBy(*GROUP_KEYS).agg(
         F.avg(gap).alias("mean_refill_gap_overall"),

@@ -48,7 +48,8 @@ class RefillFrames:
 
     @cached_property
     def groups(self) -> DataFrame:
-        return refill.refill_trend_groups(self.lines, self.recent_days)
+        return refill.refill_trend_groups(self.lines, self.recent_days,
+                                          self.classified)
 
     @cached_property
     def counts(self) -> DataFrame:

@@ -22,8 +22,9 @@ from refillwise.operators.enrich import (classified_lines,
                                          enrichment_row_counts)
 from refillwise.operators.history import history_sort
 from refillwise.plans.frames import RefillFrames
-from refillwise.sources.tables import (read_articles, read_molecules,
-                                       read_order_lines)
+from refillwise.sources.extract import parse_export_lines
+from refillwise.sources.tables import (read_articles, read_extract_lines,
+                                       read_molecules, read_order_lines)
 
 LINE_ID = LINE_KEYS + ["transaction_dte"]
 
@@ -298,3 +299,10 @@ def approx_refill_ratio_quantiles_report(spark: SparkSession, data_dir: str,
         q.alias("_q"), F.count(F.lit(1)).alias("ratios")).select(
         "product_segment", F.col("_q")[0].alias("q25"),
         F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "ratios")
+
+
+# --- export ingest ----------------------------------------------------------
+
+def ingest_order_extract_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed order-line rows parsed from the raw export text lines."""
+    return parse_export_lines(read_extract_lines(spark, data_dir))

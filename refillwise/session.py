@@ -22,6 +22,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Local runs keep everything in the driver JVM.
+LOCAL_CONF = {"spark.driver.memory": "16g"}
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -29,9 +32,12 @@ def build_session(master: str | None = None, app_name: str = "refillwise",
                   conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the defaults the jobs assume."""
     builder = SparkSession.builder.appName(app_name)
+    settings = dict(DEFAULT_CONF)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+        if master.startswith("local"):
+            settings.update(LOCAL_CONF)
+    for key, value in {**settings, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -50,3 +50,10 @@ def test_report_matches_sql(spark, data_root, name, folder):
     data_dir = os.path.join(data_root, folder)
     df = REPORTS[name](spark, data_dir)
     assert_same(df, data_dir, oracle_sql.statement(name))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_ingest_matches_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    df = reports.ingest_order_extract_report(spark, data_dir)
+    assert_same(df, data_dir, oracle_sql.statement("ingest_order_extract"))
