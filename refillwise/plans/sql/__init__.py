@@ -27,5 +27,6 @@ def statement(name: str) -> str:
     base = (HERE / "refill_lines.sql").read_text().rstrip().rstrip(",")
     body = text[len(BASE_MARKER):].lstrip("\n")
     # A body that opens with "name AS (" adds more common table expressions.
-    joiner = ",\n" if re.match(r"\w+ AS \(", body) else "\n"
+    code = re.sub(r"^(--[^\n]*\n)+", "", body)
+    joiner = ",\n" if re.match(r"\w+ AS \(", code) else "\n"
     return f"{base}{joiner}{body}"

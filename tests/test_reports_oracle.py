@@ -4,8 +4,8 @@ import os
 
 import pytest
 
+from refillwise.plans import datasets, enriched, reports, streams
 from refillwise.plans import sql as oracle_sql
-from refillwise.plans import reports
 from tests.oracle import assert_same
 
 REPORTS = {
@@ -39,6 +39,14 @@ REPORTS = {
     "customer_profile": reports.customer_profile_report,
     "customer_features": reports.customer_features_report,
     "customer_sequences": reports.customer_sequences_report,
+    "roc_auc": datasets.roc_auc_report,
+    "classification_report": datasets.classification_report_report,
+    "mean_absolute_error": datasets.mean_absolute_error_report,
+    "infer_activity_flag": datasets.infer_activity_flag_report,
+    "label_encoding_dictionary": enriched.label_encoding_dictionary_report,
+    "stream_customer_activity": streams.stream_customer_activity_report,
+    "stream_segment_daily_lines": streams.stream_segment_daily_lines_report,
+    "stream_ingest_order_extract": streams.stream_ingest_order_extract_report,
 }
 
 NAMES = sorted(set(REPORTS) & set(oracle_sql.available()))
