@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refillwise.functions import metrics
-from refillwise.models import boosting
+from refillwise.models import boosting, tuning
 from refillwise.models.boosting import FittedTrees
 from refillwise.operators import customers as cust
 from refillwise.operators import filters, scaling, splits
@@ -164,3 +164,232 @@ def shap_dependence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     st = study(spark, data_dir)
     values = shap_values(st, default_fit(st)).persist()
     return shap_dependence(values, shap_summary(values))
+
+
+# --- tuning -----------------------------------------------------------------
+
+_TRIALS: dict[tuple, DataFrame] = {}
+
+
+def search_trials(st: ActivityStudy, n_trials: int = 50, seed: int = 42) -> DataFrame:
+    """Seeded 50-trial search, written under the study folder and reused."""
+    key = (st.spark.sparkContext.applicationId, st.splits_path, n_trials, seed)
+    if key not in _TRIALS:
+        trials = tuning.tune_search(st.spark, st.part("train"),
+                                    st.table.where(F.col("split") == "validation"),
+                                    st.features, st.label, n_trials, seed)
+        path = f"{st.out_dir}/trials_search"
+        trials.write.mode("overwrite").parquet(path)
+        _TRIALS[key] = st.spark.read.parquet(path)
+    return _TRIALS[key]
+
+
+def tune_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search_trials(study(spark, data_dir))
+
+
+def tune_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    st = study(spark, data_dir)
+    trials = tuning.tune_holdout(spark, st.part("train"),
+                                 st.table.where(F.col("split") == "validation"),
+                                 st.features, st.label)
+    path = f"{st.out_dir}/trials_holdout"
+    trials.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def tune_cv_trials(st: ActivityStudy, grid: dict | None = None) -> DataFrame:
+    """Customer-grouped 3-fold search over the train and validation customers."""
+    pool = st.part("train", "validation")
+    trials = tuning.tune_cv(st.spark, pool, st.features, st.label, grid)
+    path = f"{st.out_dir}/trials_cv"
+    trials.write.mode("overwrite").parquet(path)
+    return st.spark.read.parquet(path)
+
+
+def split_metrics(st: ActivityStudy, fitted: FittedTrees, names=("validation", "test")) -> DataFrame:
+    """Accuracy at 0.5 and exact AUC of a model on each named split."""
+    rows = st.table.where(F.col("split").isin(*names))
+    m = fitted.margins_frame(rows, ["cust_no", "split", st.label])
+    y = F.col(st.label).cast("int")
+    acc = m.groupBy("split").agg(F.avg(((F.col("margin") > 0).cast("int") == y)
+                                       .cast("double")).alias("accuracy"))
+    auc = metrics.roc_auc(m.withColumn("_y", y), "_y", "margin", ["split"])
+    both = acc.join(auc.select("split", F.col("auc").alias("roc_auc")), "split")
+    return both.unpivot("split", ["accuracy", "roc_auc"], "metric", "value")
+
+
+def activity_model_run(spark: SparkSession, data_dir: str, segment: str | None = None,
+                       product_type: str | None = None, n_trials: int = 50,
+                       seed: int = 42) -> DataFrame:
+    """Features, labels, split, seeded search, refit, report and explanations.
+
+    Writes the splits, the tuning trials and the test SHAP summary under a
+    fresh folder in the shared working folder.
+    """
+    lines = filters.filter_segment(read_order_lines(spark, data_dir), segment)
+    if product_type:
+        lines = filters.exclude_product_type_customers(lines, product_type)
+    fr = RefillFrames(lines, read_articles(spark, data_dir), read_molecules(spark, data_dir))
+    if segment is None and not product_type:
+        st = study(spark, data_dir)
+    else:
+        st = ActivityStudy(spark, fr)
+    trials = search_trials(st, n_trials, seed)
+    fitted = st.fit(**tuning.best_params(trials))
+    summary = shap_summary(shap_values(st, fitted))
+    summary.write.mode("overwrite").parquet(f"{st.out_dir}/shap_summary_best")
+    return split_metrics(st, fitted)
+
+
+def activity_model_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity_model_run(spark, data_dir)
+
+
+def reorder_scoring_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test customers' reorder probability and flag; writes predictions
+    (CSV, no vectors) and the top-10 feature importance."""
+    st = study(spark, data_dir)
+    fitted = default_fit(st)
+    scored = flags(st.score(fitted, "test")).select(
+        "cust_no", "active_flag", "probability_reorder", "flag_reorder")
+    write_predictions(scored, f"{st.out_dir}/reorder_predictions")
+    boosting.feature_importance(spark, fitted).write.mode("overwrite") \
+        .parquet(f"{st.out_dir}/feature_importance")
+    schema = "cust_no bigint, active_flag int, probability_reorder double, flag_reorder int"
+    return spark.read.schema(schema).option("header", True) \
+        .csv(f"{st.out_dir}/reorder_predictions")
+
+
+# --- components ---------------------------------------------------------------
+
+def best_round(values: dict[int, float], patience: int = 10, higher: bool = True) -> int:
+    """Round kept by early stopping: stop once ``patience`` rounds pass
+    without improvement and keep the best round seen."""
+    best_r, best_v = None, None
+    for r in sorted(values):
+        v = values[r]
+        if v is None:
+            continue
+        if best_v is None or (v > best_v if higher else v < best_v):
+            best_r, best_v = r, v
+        elif r - best_r >= patience:
+            break
+    return best_r or max(values)
+
+
+def train_on_components(st: ActivityStudy, n_components: int = 7,
+                        patience: int = 10) -> tuple[DataFrame, int]:
+    """Classifier on the leading principal components of the train split.
+
+    The scaler and the components are fitted on train customers only; the
+    number of trees is chosen by validation AUC with early stopping.
+    """
+    train_rows = st.table.where(F.col("split") == "train")
+    stats = scaling.fit_standardizer(train_rows, st.features)
+    z = scaling.standardize(st.table, st.features, stats)
+    pca = scaling.fit_pca(z.where(F.col("split") == "train"), st.features)
+    k = min(n_components, len(st.features))
+    projected = scaling.project(z, pca, ["cust_no", "split", st.label], k).persist()
+    pcs = [f"PC{j + 1}" for j in range(k)]
+    train = boosting.assemble(projected.where(F.col("split") == "train"), pcs)
+    model = boosting.classifier(st.label).fit(train)
+    fitted = FittedTrees(st.spark, model, pcs)
+    val = projected.where(F.col("split") == "validation")
+    m = fitted.margins_frame(val, ["cust_no", st.label], cumulative=True)
+    auc = metrics.roc_auc(m.withColumn("_y", F.col(st.label).cast("int")), "_y",
+                          "margin", ["round"]).collect()
+    rounds = best_round({r["round"]: r["auc"] for r in auc}, patience)
+    scored = fitted.margins_frame(projected.where(F.col("split").isin("validation", "test")),
+                                  ["cust_no", "split", st.label], cumulative=True)
+    scored = scored.where(F.col("round") == rounds).select(
+        "cust_no", "split", F.col(st.label).cast("int").alias(st.label),
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))).alias("probability_reorder"),
+        F.lit(rounds).alias("trees"))
+    return scored, rounds
+
+
+def train_on_components_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored, _ = train_on_components(study(spark, data_dir))
+    return scored
+
+
+# --- recency regression ---------------------------------------------------------
+
+class RecencyStudy:
+    """Customer features with the recency target, split 60/20/20 and written."""
+
+    target = "days_since_last_order"
+
+    def __init__(self, spark: SparkSession, fr: RefillFrames,
+                 reference_date: str = "2024-07-01", out_dir: str | None = None):
+        self.spark = spark
+        self.out_dir = out_dir or work_dir(spark, "recency")
+        feats = fr.customer_features
+        target = cust.recency_target(fr.lines, reference_date).select("cust_no", self.target)
+        table = model_table(feats.join(target, "cust_no", "left").join(fr.labels, "cust_no", "left"))
+        table = table.where(F.col(self.target).isNotNull())
+        labelled = table.join(splits.split_rows(feats), "cust_no")
+        write_splits(labelled, f"{self.out_dir}/splits")
+        self.table = read_splits(spark, f"{self.out_dir}/splits")
+        self.features = feature_columns(self.table, {"split", self.target})
+
+    def fit(self) -> FittedTrees:
+        train = boosting.assemble(self.table.where(F.col("split") == "train"), self.features)
+        model = boosting.regressor(self.target).fit(train)
+        return FittedTrees(self.spark, model, self.features, classification=False)
+
+
+_RECENCY: dict[tuple, tuple] = {}
+
+
+def recency_fit(spark: SparkSession, data_dir: str, patience: int = 10):
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _RECENCY:
+        rs = RecencyStudy(spark, RefillFrames.load(spark, data_dir))
+        fitted = rs.fit()
+        val = rs.table.where(F.col("split") == "validation")
+        m = fitted.margins_frame(val, ["cust_no", rs.target], cumulative=True)
+        err = m.groupBy("round").agg(F.avg((F.col("margin") - F.col(rs.target)) ** 2)
+                                     .alias("mse")).collect()
+        rounds = best_round({r["round"]: r["mse"] for r in err}, patience, higher=False)
+        _RECENCY[key] = (rs, fitted, rounds)
+    return _RECENCY[key]
+
+
+def recency_predictions(rs: RecencyStudy, fitted: FittedTrees, rounds: int,
+                        split: str) -> DataFrame:
+    rows = rs.table.where(F.col("split") == split)
+    m = fitted.margins_frame(rows, ["cust_no", rs.target], cumulative=True)
+    return m.where(F.col("round") == rounds).select(
+        "cust_no", rs.target, F.col("margin").alias("predicted_days"))
+
+
+def train_recency_regressor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    rs, fitted, rounds = recency_fit(spark, data_dir)
+    return recency_predictions(rs, fitted, rounds, "validation")
+
+
+def recency_model_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-split MAE, and accuracy and AUC of the predicted active flag.
+
+    Test predictions are written with their keys and the metrics are
+    computed from the written file.
+    """
+    rs, fitted, rounds = recency_fit(spark, data_dir)
+    pred = recency_predictions(rs, fitted, rounds, "test")
+    pred = pred.withColumns({
+        "predicted_active": filters.active_flag(F.col("predicted_days")),
+        "actual_active": filters.active_flag(F.col(rs.target)),
+    })
+    path = f"{rs.out_dir}/test_predictions"
+    pred.write.mode("overwrite").parquet(path)
+    pred = spark.read.parquet(path)
+    mae = metrics.mean_absolute_error(pred, rs.target, "predicted_days").select("mae")
+    acc = pred.agg(F.avg((F.col("predicted_active") == F.col("actual_active"))
+                         .cast("double")).alias("accuracy"))
+    auc = metrics.roc_auc(pred, "actual_active", "predicted_active").select(
+        F.col("auc").alias("roc_auc"))
+    return (mae.withColumn("_k", F.lit(1)).join(acc.withColumn("_k", F.lit(1)), "_k")
+            .join(auc.withColumn("_k", F.lit(1)), "_k").drop("_k")
+            .unpivot([], ["mae", "accuracy", "roc_auc"], "metric", "value"))
