@@ -65,7 +65,7 @@ def adherence_columns(early: float = 0.9, late: float = 1.1) -> dict[str, Column
 
 
 def refill_lines(classified: DataFrame, early: float = 0.9,
-                 late: float = 1.1) -> DataFrame:
+                 late: float = 1.1, stats: DataFrame | None = None) -> DataFrame:
     """Every classified line with its history, switching and refill features.
 
     Adds the columns of ``with_history`` and ``switch_affinity``, the
@@ -73,9 +73,12 @@ def refill_lines(classified: DataFrame, early: float = 0.9,
     ``pharm_no``) ``prev_median_DOT`` - the median of the customer's previous
     remaining line - ``refill_ratio`` = gap / ``prev_median_DOT`` (null on a
     null or zero divisor), the early and late flags and ``adherence_score``.
-    Lines with a null ``pharm_no`` still end the previous gap.
+    Lines with a null ``pharm_no`` still end the previous gap. ``stats``
+    replaces the product medians computed from ``classified`` (for example
+    medians over a wider population than the lines being featured).
     """
-    stats = broadcast_if_small(product_dot_stats(classified), persist=True)
+    stats = broadcast_if_small(
+        product_dot_stats(classified) if stats is None else stats, persist=True)
     lines = classified.join(stats, PRODUCT_KEYS, "left")
     carry = {"rem": F.when(is_remaining(), F.struct(
         F.col("median_DOT_per_product").alias("m")))}

@@ -32,3 +32,12 @@ def stream_ingest_order_extract_report(spark: SparkSession, data_dir: str) -> Da
     schema = spark.read.parquet(table_path(data_dir, EXTRACT_LINES)).schema
     return jobs.run_export_ingest(spark, table_glob(data_dir, EXTRACT_LINES), schema,
                                   work_dir(spark, "stream-ingest"))
+
+
+def stream_refill_adherence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from refillwise.sources.tables import read_articles, read_molecules
+    schema = spark.read.parquet(table_path(data_dir, ORDER_LINES)).schema
+    return jobs.run_refill_adherence(spark, table_glob(data_dir, ORDER_LINES), schema,
+                                     read_articles(spark, data_dir),
+                                     read_molecules(spark, data_dir),
+                                     work_dir(spark, "stream-adherence"))

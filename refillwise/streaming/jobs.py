@@ -94,3 +94,55 @@ def run_export_ingest(spark: SparkSession, source: str, schema: T.StructType,
              .outputMode("append").trigger(availableNow=True).start())
     run(query)
     return spark.read.parquet(table)
+
+
+def refill_adherence_updater(articles: DataFrame, molecules: DataFrame,
+                             lines_path: str, report_path: str):
+    """foreachBatch step that keeps the adherence report current.
+
+    Each batch of raw order lines is stored under its batch id (a replayed
+    batch overwrites its own folder). The report is then recomputed only for
+    affected customers: those with lines in the batch, and those who bought a
+    product whose median therapy days the batch changed, because a late
+    line can change earlier gaps and every ratio against that product.
+    Medians are taken over all stored lines; histories over the affected
+    customers' lines only.
+    """
+    from refillwise.operators.enrich import classify_lines
+    from refillwise.operators.refill import (adherence_report, is_remaining,
+                                             product_dot_stats, refill_lines)
+    from refillwise.streaming.upsert import upsert_batch
+
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        (batch.withColumn("batch_id", F.lit(epoch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .parquet(lines_path))
+        stored = spark.read.parquet(lines_path).drop("batch_id")
+        classified = classify_lines(stored, articles, molecules)
+        new = classify_lines(batch, articles, molecules).where(is_remaining())
+        touched_products = new.select("pharm_no", "product_atc").distinct()
+        by_product = (classified.where(is_remaining())
+                      .join(touched_products, ["pharm_no", "product_atc"], "left_semi")
+                      .select("cust_no"))
+        affected = (batch.where(F.col("cust_no").isNotNull()).select("cust_no")
+                    .union(by_product).distinct())
+        mine = classified.join(affected, "cust_no", "left_semi")
+        lines = refill_lines(mine, stats=product_dot_stats(classified))
+        upsert_batch(adherence_report(lines), report_path, ["cust_no"])
+
+    return process
+
+
+def run_refill_adherence(spark: SparkSession, source: str, schema: T.StructType,
+                         articles: DataFrame, molecules: DataFrame, out_dir: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    lines = file_stream(spark, source, schema, max_files_per_trigger)
+    report = f"{out_dir}/adherence_report"
+    query = (lines.writeStream
+             .foreachBatch(refill_adherence_updater(articles, molecules,
+                                                    f"{out_dir}/received_lines", report))
+             .option("checkpointLocation", f"{out_dir}/_checkpoint_adherence")
+             .trigger(availableNow=True).start())
+    run(query)
+    return read_upserted(spark, report)
