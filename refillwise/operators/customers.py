@@ -49,6 +49,18 @@ def most_purchased_classes(lines: DataFrame) -> DataFrame:
     """Every class tied for the most lines of a customer, sorted."""
     per_class = lines.groupBy("cust_no", "product_atc").agg(
         F.count(F.lit(1)).alias("_n"))
+    return classes_mode(per_class)
+
+
+def most_purchased_from_groups(groups: DataFrame) -> DataFrame:
+    """The same tied modes from the per-(customer, product, class) line
+    counts, so no extra pass over the lines is needed."""
+    per_class = groups.groupBy("cust_no", "product_atc").agg(
+        F.sum("_lines").alias("_n"))
+    return classes_mode(per_class)
+
+
+def classes_mode(per_class: DataFrame) -> DataFrame:
     return per_class.groupBy("cust_no").agg(
         F.max("_n").alias("_max"),
         F.collect_list(F.struct("_n", "product_atc")).alias("_pairs")
@@ -81,26 +93,34 @@ def recency_target(lines: DataFrame,
                         F.datediff(ref, F.col("last_order_date"))))
 
 
-def customer_profile(lines: DataFrame, classified: DataFrame,
+def customer_profile(lines: DataFrame, groups: DataFrame,
                      report: DataFrame) -> DataFrame:
     """Compact profile over remaining, unfilled lines.
 
-    ``lines`` are refill lines, ``classified`` the classified lines (for the
-    affinity values) and ``report`` the adherence report.
+    ``lines`` are refill lines (all classified lines), ``groups`` the refill
+    trend groups and ``report`` the adherence report. Remaining-line values
+    and the affinity values (over every classified line) come from one
+    aggregate over the lines; the class mode comes from the group counts.
     """
-    rem = lines.where(is_remaining())
-    base = rem.groupBy("cust_no").agg(
-        F.max("transaction_dte").alias("last_order_date"),
-        F.min("transaction_dte").alias("first_order_date"),
-        F.count_distinct("product_atc").alias("unique_products"),
-        F.avg("mixed_dot").alias("avg_mixed_dot"),
-        F.stddev_samp("mixed_dot").alias("std_mixed_dot"),
-        F.avg("days_since_prev").alias("avg_days_between_orders"))
-    return (base.join(most_purchased_classes(rem), "cust_no", "left")
+    rem = is_remaining()
+
+    def r(c):
+        return F.when(rem, F.col(c))
+
+    base = lines.groupBy("cust_no").agg(
+        F.count_if(rem).alias("_rem"),
+        F.max(r("transaction_dte")).alias("last_order_date"),
+        F.min(r("transaction_dte")).alias("first_order_date"),
+        F.count_distinct(r("product_atc")).alias("unique_products"),
+        F.avg(r("mixed_dot")).alias("avg_mixed_dot"),
+        F.stddev_samp(r("mixed_dot")).alias("std_mixed_dot"),
+        F.avg(r("days_since_prev")).alias("avg_days_between_orders"),
+        *affinity_aggregates()).where(F.col("_rem") > 0)
+    base = with_affinity_score(base)
+    return (base.join(most_purchased_from_groups(groups), "cust_no", "left")
             .join(report.select("cust_no", F.col("mean_adherence_score")
                                 .alias("overall_adherence_score")),
                   "cust_no", "left")
-            .join(product_affinity(classified), "cust_no", "left")
             .select("cust_no", "last_order_date", "first_order_date",
                     "unique_products", "most_purchased_product",
                     "avg_mixed_dot", "std_mixed_dot",
@@ -125,34 +145,46 @@ def fill_numeric_nulls(df: DataFrame, exclude: set[str] | None = None) -> DataFr
     return df.fillna(0, subset=cols) if cols else df
 
 
-def customer_features(lines: DataFrame, classified: DataFrame,
+def customer_features(lines: DataFrame, groups: DataFrame,
                       counts: DataFrame) -> DataFrame:
     """Model-ready table of 28 features per customer.
 
-    ``lines`` are refill lines, zero-filled here; ``counts`` are the trend
-    counts with their risk columns (``adherence_risk``).
+    ``lines`` are refill lines (all classified lines); remaining-line values
+    are zero-filled inside one aggregate that also yields the affinity
+    values over every classified line. ``groups`` gives the class mode and
+    ``counts`` the trend counts with their risk columns.
     """
-    rem = fill_numeric_nulls(lines.where(is_remaining()))
-    base = rem.groupBy("cust_no").agg(
-        F.max("transaction_dte").alias("last_order_date"),
-        F.min("transaction_dte").alias("first_order_date"),
-        F.count("transaction_dte").alias("frequency"),
-        F.count_distinct("product_atc").alias("unique_products"),
-        F.avg("mixed_dot").alias("avg_order_value"),
-        F.stddev_samp("mixed_dot").alias("std_order_value"),
-        F.avg("days_since_prev").alias("avg_days_between_orders"),
-        F.stddev_samp("days_since_prev").alias("std_days_between_orders"),
-        F.avg("product_switch_affinity").alias("avg_switch_affinity"),
-        F.stddev_samp("product_switch_affinity").alias("std_switch_affinity"),
-        F.avg("adherence_score").alias("mean_adherence_score"),
-        F.sum("early_refill_flag").cast("long").alias("total_early_refills"),
-        F.sum("late_refill_flag").cast("long").alias("total_late_refills"),
-        F.median("refill_ratio").alias("median_refill_ratio"),
-        F.stddev_samp("refill_ratio").alias("std_dev_refill_ratio"),
-    ).withColumn("customer_lifetime_days",
-                 F.datediff("last_order_date", "first_order_date"))
-    out = (base.join(most_purchased_classes(rem), "cust_no", "left")
-           .join(product_affinity(classified), "cust_no", "left")
+    rem = is_remaining()
+
+    def r(c):
+        return F.when(rem, F.col(c))
+
+    def filled(c):
+        return F.when(rem, F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
+
+    base = lines.groupBy("cust_no").agg(
+        F.count_if(rem).alias("_rem"),
+        F.max(r("transaction_dte")).alias("last_order_date"),
+        F.min(r("transaction_dte")).alias("first_order_date"),
+        F.count(r("transaction_dte")).alias("frequency"),
+        F.count_distinct(r("product_atc")).alias("unique_products"),
+        F.avg(filled("mixed_dot")).alias("avg_order_value"),
+        F.stddev_samp(filled("mixed_dot")).alias("std_order_value"),
+        F.avg(filled("days_since_prev")).alias("avg_days_between_orders"),
+        F.stddev_samp(filled("days_since_prev")).alias("std_days_between_orders"),
+        F.avg(filled("product_switch_affinity")).alias("avg_switch_affinity"),
+        F.stddev_samp(filled("product_switch_affinity")).alias("std_switch_affinity"),
+        F.avg(filled("adherence_score")).alias("mean_adherence_score"),
+        F.sum(r("early_refill_flag")).cast("long").alias("total_early_refills"),
+        F.sum(r("late_refill_flag")).cast("long").alias("total_late_refills"),
+        F.median(filled("refill_ratio")).alias("median_refill_ratio"),
+        F.stddev_samp(filled("refill_ratio")).alias("std_dev_refill_ratio"),
+        *affinity_aggregates(),
+    ).where(F.col("_rem") > 0).withColumn(
+        "customer_lifetime_days",
+        F.datediff("last_order_date", "first_order_date"))
+    out = (with_affinity_score(base)
+           .join(most_purchased_from_groups(groups), "cust_no", "left")
            .join(counts, "cust_no", "left"))
     return out.select(*CUSTOMER_FEATURE_COLUMNS)
 

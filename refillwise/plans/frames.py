@@ -34,6 +34,21 @@ class RefillFrames:
                    read_articles(spark, data_dir),
                    read_molecules(spark, data_dir), **kwargs)
 
+    def materialized(self, drop: list[str] | tuple = ()) -> "RefillFrames":
+        """A copy whose refill lines are written once to the checkpoint folder.
+
+        For jobs that read the featured lines many times (trend groups,
+        reports, customer aggregates and the lines themselves): the history
+        windows run once, later readers scan the written table, and its
+        lineage is cut. ``drop`` removes columns before writing.
+        """
+        out = RefillFrames(self.order_lines, self.articles, self.molecules,
+                           self.recent_days)
+        lines = self.lines.drop(*drop).checkpoint(eager=True)
+        out.__dict__["lines"] = lines
+        out.__dict__["classified"] = lines
+        return out
+
     @cached_property
     def classified(self) -> DataFrame:
         return classify_lines(self.order_lines, self.articles, self.molecules)
@@ -65,8 +80,8 @@ class RefillFrames:
 
     @cached_property
     def customer_features(self) -> DataFrame:
-        return cust.customer_features(self.lines, self.classified, self.counts)
+        return cust.customer_features(self.lines, self.groups, self.counts)
 
     @cached_property
     def profile(self) -> DataFrame:
-        return cust.customer_profile(self.lines, self.classified, self.report)
+        return cust.customer_profile(self.lines, self.groups, self.report)
