@@ -9,6 +9,7 @@ and tests).
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,15 +46,19 @@ def build_session(master: str | None = None, app_name: str = "refillwise",
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared working folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: writing intermediate data to a machine-local
-    folder would not survive the loss of an executor on a cluster.
+    When it is unset, a local-mode session (one machine, no executors to
+    lose) gets a fresh temporary folder; on a cluster it raises, because a
+    machine-local folder would not survive the loss of an executor.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at shared storage")
+        root = tempfile.mkdtemp(prefix="refillwise-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
