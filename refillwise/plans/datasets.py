@@ -76,12 +76,13 @@ def class_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_features_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = RefillFrames.load(spark, data_dir).customer_features
+    # Read twice (fit, then apply): cache the customer-grain table.
+    feats = RefillFrames.load(spark, data_dir).customer_features.persist()
     return scaling.standardized_long(feats, scaling.numeric_features(feats))
 
 
 def standardized_wide(fr: RefillFrames) -> tuple[DataFrame, list[str]]:
-    feats = fr.customer_features
+    feats = fr.customer_features.persist()
     cols = scaling.numeric_features(feats)
     z = scaling.standardize(
         feats.select("cust_no", *[F.col(c).cast("double") for c in cols]), cols)
