@@ -8,10 +8,7 @@ executor recomputes from it rather than from the order lines.
 
 from __future__ import annotations
 
-import random
 
-import numpy as np
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
