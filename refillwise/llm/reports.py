@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refillwise.llm import bpe, contamination, lines
+from refillwise.llm import bpe, contamination, lines, quality, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,29 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit",
                         F.size("items").cast("long").alias("n_items"),
                         sha256(F.array_join("items", ",")).alias("items_sha256"), "contaminated")
+
+
+def fold(doc_id: Column, folds: int) -> Column:
+    """A fold number that depends on the id alone."""
+    return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document; one fold of three is held out from training."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold(F.col("doc_id"), 3) == 1, F.lit(False))
+    model = quality.QualityModel.fit(docs, table(spark, data_dir, "labels"), ~held_out)
+    return quality.with_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality").alias("score"),
+        (F.col("quality") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity and toxic passages of each document; one fold of four is held out."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False))
+    model = toxicity.ToxicityModel.fit(docs, table(spark, data_dir, "labels"), ~held_out)
+    score = F.col("toxicity.score")
+    return toxicity.with_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"),
+        (score >= 0.3).cast("int").alias("predicted"), F.col("toxicity.passages").alias("passages"))
