@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refillwise.llm import bpe, contamination, lines, quality, toxicity
+from refillwise.llm import bpe, chat, contamination, lines, quality, topk, toxicity, warc
+from refillwise.llm.common import stored
+from refillwise.session import work_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,3 +72,30 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.with_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), score.alias("score"),
         (score >= 0.3).cast("int").alias("predicted"), F.col("toxicity.passages").alias("passages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the highest inner product."""
+    vectors = table(spark, data_dir, "embeddings").select(
+        "vec_id", topk.scaled_integers(F.col("embedding")).alias("embedding"))
+    return topk.top_k(vectors, F.col("vec_id") % 100 == 0)
+
+
+def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and list the records read back."""
+    records = warc.with_revisits(table(spark, data_dir, "pages"))
+    archives = warc.write_archives(records, work_dir(spark, "archives"))
+    return warc.read_archives(spark, archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format and pack conversations, then describe each as read back from the packs."""
+    packs = stored(chat.pack_conversations(conversations), "packs")
+    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return chat.read_packs(packs).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        sha256(F.array_join(turns, "")).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        sha256(F.col("loss_text")).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
