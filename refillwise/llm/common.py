@@ -12,6 +12,8 @@ from refillwise.session import work_dir
 # Everything in ASCII that is neither a letter nor a digit parts two words.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character unchanged."""
@@ -44,7 +46,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later readers scan the files instead of computing the rows again, also
     after an executor is lost, and Spark knows the true size of the table.
+    The shuffle files of the job are not needed any more and are freed.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = work_dir(spark, name), spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)

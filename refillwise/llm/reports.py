@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refillwise.llm import bpe, chat, contamination, lines, quality, topk, toxicity, warc
+from refillwise.llm import (bpe, chat, contamination, lines, quality, similarity, substrings,
+                            topk, toxicity, warc)
 from refillwise.llm.common import stored
 from refillwise.session import work_dir
 
@@ -99,3 +100,16 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         F.length("loss_text").cast("long").alias("loss_chars"),
         sha256(F.col("loss_text")).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that repeat earlier text, and what is kept."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return substrings.drop_repeated_spans(docs).select(
+        "doc_id", "n_words", "n_removed", sha256(F.col("text")).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies of each document and its links to different texts."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return similarity.similarity_classes(docs).select("doc_id", "class_id", "n_links")
