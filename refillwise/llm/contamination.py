@@ -80,7 +80,8 @@ def _prefixes(windows: DataFrame, counts: DataFrame) -> DataFrame:
 
 def _occurrences(words: DataFrame, prefixes: DataFrame) -> DataFrame:
     start = F.col("position") - F.col("offset")
-    found = F.slice("text_words", start + 1, F.col("length"))
+    # Spark may evaluate the slice before the bounds below have dropped the row.
+    found = F.slice("text_words", F.greatest(start + 1, F.lit(1)), F.col("length"))
     return (words.join(F.broadcast(prefixes), "word")
             .where((start >= 0) & (start + F.col("length") <= F.size("text_words")))
             .where(ascii_lower(F.get("text_words", start + F.col("next_offset")))
