@@ -48,7 +48,7 @@ def word_pattern() -> re.Pattern:
 WORD = word_pattern()
 
 CHUNK_CHARS = 2_000_000
-CACHE_CHARS = 6_000_000
+CACHE_CHARS = 10_000_000
 LONG_WORD = 200
 NEVER = 1 << 45
 TOKEN = (1 << 20) - 1
