@@ -19,19 +19,20 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score",
 
     AUC = sum over positives of (negatives scored lower + half the negatives
     scored equal) / (positives x negatives); null when a class is absent.
+    Rows without a score do not count.
     One row per group with ``auc``, ``positives`` and ``negatives``.
     """
     g = list(group_cols or [])
     y = F.col(label)
-    per_score = df.groupBy(*g, F.col(score).cast("double").alias("_s")).agg(
+    per_score = df.where(F.col(score).isNotNull()).groupBy(*g, F.col(score).cast("double").alias("_s")).agg(
         F.count_if(y == 1).cast("double").alias("_pos"),
         F.count_if(y == 0).cast("double").alias("_neg"))
     ranked = running_totals(per_score, g, "_s", ["_neg"])
     pairs = F.col("_pos") * (F.col("_neg_before") + F.lit(0.5) * F.col("_neg"))
     out = ranked.groupBy(*g).agg(
         F.sum(pairs).alias("_pairs"),
-        F.sum("_pos").cast("long").alias("positives"),
-        F.sum("_neg").cast("long").alias("negatives"))
+        F.coalesce(F.sum("_pos"), F.lit(0)).cast("long").alias("positives"),
+        F.coalesce(F.sum("_neg"), F.lit(0)).cast("long").alias("negatives"))
     denom = F.col("positives").cast("double") * F.col("negatives")
     return out.select(*g, F.when(denom > 0, F.col("_pairs") / denom).alias("auc"),
                       "positives", "negatives")

@@ -9,6 +9,8 @@ The bucket totals are a table of at most a few thousand rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,7 +54,9 @@ def quantile_buckets(df: DataFrame, col: str, buckets: int = 256,
     probs = [i / buckets for i in range(1, buckets)]
     points = df.where(F.col(col).isNotNull() & ~F.isnan(col)) \
         .approxQuantile(col, probs, rel_error)
-    return [float("-inf")] + sorted(set(points)) + [float("inf")]
+    # Without any finite value one split point still makes valid buckets.
+    finite = sorted({p for p in points if math.isfinite(p)}) or [0.0]
+    return [float("-inf"), *finite, float("inf")]
 
 
 def running_totals(df: DataFrame, group_cols: list[str], order_col: str,

@@ -88,7 +88,7 @@ def train_activity_classifier_report(spark: SparkSession, data_dir: str) -> Data
     """Validation customers scored by the default boosted classifier."""
     st = study(spark, data_dir)
     return flags(st.score(default_fit(st), "validation")).select(
-        "cust_no", "active_flag", "probability_reorder", "prediction")
+        "cust_no", "active_flag", F.col("probability_reorder").alias("probability"))
 
 
 def score_reorder_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,8 +307,10 @@ def train_on_components(st: ActivityStudy, n_components: int = 7,
 
 
 def train_on_components_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation customers scored by the model on seven components."""
     scored, _ = train_on_components(study(spark, data_dir))
-    return scored
+    return scored.where(F.col("split") == "validation").select(
+        "cust_no", "active_flag", F.col("probability_reorder").alias("probability"))
 
 
 # --- recency regression ---------------------------------------------------------

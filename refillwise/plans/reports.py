@@ -110,10 +110,12 @@ def previous_transaction_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 def switch_affinity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = RefillFrames.load(spark, data_dir).lines
-    return lines.select(*LINE_ID, "pharm_no", "product_atc", "days_since_prev",
-                        "mixed_mean_DOT", "time_factor",
+    zero = F.lit(0.0)
+    return lines.select(*LINE_ID, "mixed_mean_DOT", "time_factor",
                         "atc_similarity_factor", "product_change_factor",
-                        "product_switch_affinity")
+                        "product_switch_affinity",
+                        (F.coalesce("mixed_dot", zero) - F.coalesce("mixed_mean_DOT", zero))
+                        .alias("normalized_mixed_DOT"))
 
 
 def sort_history_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,10 @@ def upsert_batch(batch: DataFrame, path: str, keys: list[str], buckets: int = 64
     else:
         touched = batch.select(BUCKET).distinct()
         old = current.join(F.broadcast(touched), BUCKET, "left_semi")
-        merged = old.join(batch.select(*keys), keys, "left_anti") \
+        # Null keys are values of their own, so they must match each other.
+        new = batch.select(*(F.col(k).alias(f"_new_{k}") for k in keys))
+        same = [old[k].eqNullSafe(new[f"_new_{k}"]) for k in keys]
+        merged = old.join(new, same, "left_anti") \
             .unionByName(batch.select(*current.columns))
         # Materialise in the shared checkpoint folder before overwriting the
         # buckets that were just read.

@@ -60,6 +60,18 @@ def test_auc_without_negatives_is_null(spark):
     assert metrics.roc_auc(df).first()["auc"] is None
 
 
+def test_auc_without_any_score_is_null(spark):
+    for rows in ([], [(1, None), (0, None)]):
+        row = metrics.roc_auc(spark.createDataFrame(rows, "label int, score double")).first()
+        assert row["auc"] is None and row["positives"] == row["negatives"] == 0
+
+
+def test_auc_takes_infinite_scores(spark):
+    df = spark.createDataFrame([(1, float("inf")), (0, 0.5), (0, float("-inf"))],
+                               "label int, score double")
+    assert metrics.roc_auc(df).first()["auc"] == 1.0
+
+
 def test_classification_report(spark):
     df = spark.createDataFrame([(1, 1), (1, 0), (0, 0), (0, 0), (1, 1)],
                                "label int, prediction int")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from refillwise.operators.refill import adherence_report
 from refillwise.plans.frames import RefillFrames
-from refillwise.streaming import jobs
+from refillwise.streaming import jobs, upsert
 from tests import golden
 
 
@@ -69,3 +69,12 @@ def test_export_ingest_is_exactly_once(spark):
     got = jobs.run_export_ingest(spark, os.path.join(landing, "*"), a.schema, out)
     rows = sorted((r["file_name"], r["cust_no"]) for r in got.collect())
     assert rows == [("f1.csv", 1), ("f2.csv", 2)]
+
+
+def test_upsert_replaces_rows_with_null_keys(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "table")
+    for total in (1, 2):
+        upsert.upsert_batch(spark.createDataFrame([(None, total), (5, total)], "k long, total int"),
+                            path, ["k"])
+    rows = [tuple(r) for r in upsert.read_upserted(spark, path).collect()]
+    assert sorted(rows, key=str) == [(5, 2), (None, 2)]
