@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 STEPS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 SPREAD = np.uint64(0xD6E8FEB86659FD93)
+NEAR = 64
 
 # Which bytes part two words: blanks only, or all ASCII but letters and digits.
 BLANKS = np.zeros(256, dtype=bool)
@@ -27,26 +30,44 @@ def word_bounds(raw: np.ndarray, between: np.ndarray = BLANKS) -> tuple[np.ndarr
     return edges[::2], edges[1::2]
 
 
+@lru_cache(maxsize=8)
+def byte_values(step: int) -> np.ndarray:
+    """The mixed values of all bytes at the first places of a word."""
+    return mix(np.arange(NEAR << 8, dtype=np.uint64) + np.uint64(step))
+
+
 def word_hashes(text: str, between: np.ndarray = BLANKS, lower: bool = False,
                 steps: tuple = STEPS) -> list[np.ndarray]:
     """Independent hashes of each word of a text, one array per step."""
     raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
-    starts, _ = word_bounds(raw, between)
+    starts, ends = word_bounds(raw, between)
     if not len(starts):
         return [np.empty(0, dtype=np.uint64) for _ in steps]
-    raw, starts = raw[starts[0]:], starts - starts[0]
-    inside = ~between[raw]
     # A word's hash sums its bytes, each mixed with its place in the word.
-    place = np.arange(len(raw)) - np.repeat(starts, np.diff(starts, append=len(raw)))
-    code = (place.astype(np.uint64) << np.uint64(8)) | (LOWER[raw] if lower else raw)
-    return [mix(np.add.reduceat(np.where(inside, mix(code + step), np.uint64(0)), starts))
-            for step in steps]
+    sizes = ends - starts
+    firsts = np.cumsum(sizes) - sizes
+    place = np.arange(sizes.sum()) - np.repeat(firsts, sizes)
+    code = (place << 8) | (LOWER[raw] if lower else raw)[~between[raw]]
+    far = np.flatnonzero(place >= NEAR) if sizes.max() > NEAR else None
+    out = []
+    for step in steps:
+        values = byte_values(int(step)).take(code, mode="clip")
+        if far is not None:
+            values[far] = mix(code[far].astype(np.uint64) + step)
+        out.append(mix(np.add.reduceat(values, firsts)))
+    return out
 
 
 def group_hashes(words: np.ndarray, size: int, step: np.uint64) -> np.ndarray:
-    """One hash for every ``size`` consecutive words."""
+    """One hash for every ``size`` consecutive words, put together from powers of two."""
     n = max(0, len(words) - size + 1)
     out = np.zeros(n, dtype=np.uint64)
-    for k in range(size):
-        out = out * step + words[k:k + n]
+    block, span, factor, done = words, 1, int(step), 0
+    while n and done < size:
+        if size & span:
+            out = out * np.uint64(factor) + block[done:done + n]
+            done += span
+        if done < size:
+            block = block[:-span] * np.uint64(factor) + block[span:]
+            span, factor = 2 * span, factor * factor % (1 << 64)
     return mix(out)

@@ -12,7 +12,7 @@ start earlier: in a document with a smaller id, or further up in its own.
    are compacted to one row each and compared as a whole. All copies but the
    first are repeats.
 3. The first copies and the pieces that occur once, at the ends of repeated
-   spans, are compared window by window.
+   spans, are read again and compared window by window.
 
 The source of every repeat is its earliest coordinate (document, word), and
 two independent hashes have to agree on it. Frequent pieces are combined
@@ -31,7 +31,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +38,9 @@ from refillwise.llm.common import stored
 from refillwise.llm.hashing import STEPS, group_hashes, word_bounds, word_hashes
 
 GROUP = 6
+BATCH_ROWS = 100_000
 CUT = np.uint64(15)
+PLACE = np.uint64((1 << 32) - 1)
 
 
 def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,66 +49,89 @@ def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     groups = group_hashes(words, size, STEPS[0])
     if len(words) < window:
         return groups, np.empty(0, dtype=np.int64)
-    smallest = sliding_window_view(groups, window - size + 1).argmin(axis=1)
-    return groups, smallest + np.arange(len(smallest))
+    # The place in the low half makes the first of equal groups the smallest.
+    least = (groups & ~PLACE) | np.arange(len(groups), dtype=np.uint64)
+    width, span = window - size + 1, 1
+    while span < width:
+        ahead = min(span, width - span)
+        least, span = np.minimum(least[:-ahead], least[ahead:]), span + ahead
+    return groups, (least & PLACE).astype(np.int64)
+
+
+def joined(texts: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Larger record batches from the columns that each text gives.
+
+    A text gives its ``doc`` and ``version`` and arrays for the other ``names``.
+    """
+    held, rows = [], 0
+    for text in texts:
+        held.append(text)
+        rows += len(text[-1])
+        if rows >= BATCH_ROWS:
+            yield _batch(held, names)
+            held, rows = [], 0
+    if rows:
+        yield _batch(held, names)
+
+
+def _batch(held: list[tuple], names: list[str]) -> pa.RecordBatch:
+    doc, version, *columns = zip(*held)
+    sizes = [len(c) for c in columns[0]]
+    ids = [np.repeat(np.array(x, dtype=np.int64), sizes) for x in (doc, version)]
+    return pa.RecordBatch.from_arrays([*map(pa.array, ids), *(pa.array(np.concatenate(c)) for c in columns)],
+                                      names=["doc", "version", *names])
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(batch.column("doc").to_pylist(), batch.column("version").to_pylist(),
+                       *batch.columns[2:])
 
 
 def _anchor_rows(window: int):
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                found = []
-                for text in part.column("text"):
-                    groups, at = anchors(word_hashes(text.as_py())[0], window)
-                    at = np.unique(at)
-                    found.append((groups[at].view(np.int64), at))
-                sizes = [len(at) for _, at in found]
-                rows = np.repeat(np.arange(part.num_rows), sizes)
-                yield pa.RecordBatch.from_arrays([
-                    part.column("doc").take(pa.array(rows)), part.column("version").take(pa.array(rows)),
-                    pa.array(np.concatenate([h for h, _ in found])),
-                    pa.array(np.concatenate([at for _, at in found]).astype(np.int32))],
-                    names=["doc", "version", "anchor", "at"])
-
-    return emit
-
-
-PIECES = pa.schema([("doc", pa.int64()), ("version", pa.int64()), ("piece", pa.binary()),
-                    ("start", pa.int32()), ("size", pa.int32()),
-                    ("first", pa.list_(pa.int64())), ("second", pa.list_(pa.int64()))])
-PIECES_TYPE = ("doc long, version long, piece binary, start int, size int, "
-               "first array<long>, second array<long>")
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for doc, version, text in _rows(batches):
+            groups, at = anchors(word_hashes(text.as_py(), steps=STEPS[:1])[0], window)
+            at = at[np.diff(at, prepend=-1) > 0]
+            yield doc, version, groups[at].view(np.int64), at.astype(np.int32)
+
+    return lambda batches: joined(found(batches), ["anchor", "at"])
 
 
 def _piece_rows(window: int):
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, version, text, repeated in zip(*batch.columns):
-                words = word_hashes(text.as_py())
-                at = anchors(words[0], window)[1]
-                live = np.isin(at, np.asarray(repeated.values))
-                keys = [group_hashes(w, window, step) for w, step in zip(words, STEPS)]
-                cut = live & ((keys[0] & CUT) == 0)
-                cut[1:] |= live[1:] != live[:-1]
-                cut[:1] = True
-                starts = np.flatnonzero(cut)
-                ends = np.append(starts[1:], len(live))
-                starts, ends = starts[live[starts]], ends[live[starts]]
-                both = np.column_stack(keys)
-                sizes = ends - starts
-                offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), type=pa.int32())
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(k[live].view(np.int64)))
-                         for k in keys]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([doc.as_py()] * len(starts), type=pa.int64()),
-                    pa.array([version.as_py()] * len(starts), type=pa.int64()),
-                    pa.array([xxhash.xxh3_128_digest(both[a:b].tobytes())
-                              for a, b in zip(starts, ends)], type=pa.binary()),
-                    pa.array(starts.astype(np.int32)), pa.array(sizes.astype(np.int32)), *lists],
-                    schema=PIECES)
-
-    return emit
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for doc, version, text, repeated in _rows(batches):
+            words = word_hashes(text.as_py())
+            at = anchors(words[0], window)[1]
+            known = np.zeros(len(words[0]), dtype=bool)
+            known[np.asarray(repeated.values)] = True
+            live = known[at]
+            keys = np.column_stack([group_hashes(w, window, step) for w, step in zip(words, STEPS)])
+            cut = live & ((keys[:, 0] & CUT) == 0)
+            cut[1:] |= live[1:] != live[:-1]
+            cut[:1] = True
+            starts = np.flatnonzero(cut)
+            ends = np.append(starts[1:], len(live))
+            starts, ends = starts[live[starts]], ends[live[starts]]
+            digests = np.frombuffer(b"".join(
+                [xxhash.xxh3_128_digest(keys[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]),
+                dtype=np.int64).reshape(-1, 2)
+            yield (doc, version, digests[:, 0], digests[:, 1], starts.astype(np.int32),
+                   (ends - starts).astype(np.int32))
+
+    return lambda batches: joined(found(batches), ["first", "second", "start", "size"])
+
+
+def _window_rows(window: int):
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for doc, version, text, pieces in _rows(batches):
+            start, size = (np.asarray(pieces.values.field(i)) for i in (0, 1))
+            at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+            keys = [group_hashes(w, window, step)[at].view(np.int64)
+                    for w, step in zip(word_hashes(text.as_py()), STEPS)]
+            yield doc, version, *keys, at.astype(np.int32)
+
+    return lambda batches: joined(found(batches), ["first", "second", "start"])
 
 
 def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -116,32 +140,36 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     ``docs`` has ``doc`` (long), ``version`` (a hash of the text) and ``text``.
     Returns ``doc``, ``version``, ``start`` (word number) and ``size`` (windows).
     """
-    texts = docs.where(F.col("doc").isNotNull() & F.col("text").isNotNull())
-    found = texts.mapInArrow(_anchor_rows(window), "doc long, version long, anchor long, at int")
-    repeated = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
+    texts = docs.where(F.col("doc").isNotNull() & F.col("text").isNotNull()) \
+        .select("doc", "version", "text")
+    found = stored(texts.mapInArrow(_anchor_rows(window), "doc long, version long, anchor long, at int"),
+                   "anchors")
+    repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
     live = found.join(repeated, "anchor").groupBy("doc", "version").agg(
         F.collect_set("at").alias("repeated"))
     pieces = stored(texts.join(live, ["doc", "version"])
                     .select("doc", "version", "text", "repeated")
-                    .mapInArrow(_piece_rows(window), PIECES_TYPE), "pieces")
-
-    place = F.struct("doc", "start")
-    sources = stored(pieces.groupBy("piece").agg(F.min(place).alias("source"),
-                                                 F.count("*").alias("n"))
-                     .where("n > 1").select("piece", "source"), "piece-sources")
-    known = pieces.join(sources, "piece", "left")
-    is_copy = F.coalesce(F.col("source") < place, F.lit(False))
-    copies = known.where(is_copy).select("doc", "version", "start", "size")
-
-    windows = (known.where(~is_copy)
-               .select("doc", "version", "start", F.posexplode(F.arrays_zip("first", "second"))
-                       .alias("offset", "key"))
-               .select("doc", "version", (F.col("start") + F.col("offset")).alias("start"),
-                       F.col("key.first").alias("first"), F.col("key.second").alias("second")))
-    earliest = stored(windows.groupBy("first", "second")
-                      .agg(F.min(place).alias("source"), F.count("*").alias("n"))
-                      .where("n > 1").drop("n"), "window-sources")
-    single = (windows.join(earliest, ["first", "second"]).where(F.col("source") < place)
+                    .mapInArrow(_piece_rows(window),
+                                "doc long, version long, first long, second long, start int, size int"),
+                    "pieces")
+
+    key, place = ["first", "second"], F.struct("doc", "start")
+    sources = (pieces.groupBy(*key).agg(F.min(place).alias("source"), F.count("*").alias("n"))
+               .where("n > 1").drop("n"))
+    known = stored(pieces.join(sources, key, "left").select(
+        "doc", "version", "start", "size",
+        F.coalesce(F.col("source") < place, F.lit(False)).alias("is_copy")), "known-pieces")
+    copies = known.where("is_copy").drop("is_copy")
+
+    others = known.where("not is_copy").groupBy("doc", "version").agg(
+        F.collect_set(F.struct("start", "size")).alias("pieces"))
+    windows = stored(texts.join(others, ["doc", "version"]).select("doc", "version", "text", "pieces")
+                     .mapInArrow(_window_rows(window),
+                                 "doc long, version long, first long, second long, start int"),
+                     "windows")
+    earliest = (windows.groupBy(*key).agg(F.min(place).alias("source"), F.count("*").alias("n"))
+                .where("n > 1").drop("n"))
+    single = (windows.join(earliest, key).where(F.col("source") < place)
               .select("doc", "version", "start", F.lit(1).alias("size")))
     return copies.unionAll(single)
 
