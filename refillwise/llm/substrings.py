@@ -167,8 +167,8 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
                      .mapInArrow(_window_rows(window),
                                  "doc long, version long, first long, second long, start int"),
                      "windows")
-    earliest = (windows.groupBy(*key).agg(F.min(place).alias("source"), F.count("*").alias("n"))
-                .where("n > 1").drop("n"))
+    earliest = stored(windows.groupBy(*key).agg(F.min(place).alias("source"), F.count("*").alias("n"))
+                      .where("n > 1").drop("n"), "window-sources")
     single = (windows.join(earliest, key).where(F.col("source") < place)
               .select("doc", "version", "start", F.lit(1).alias("size")))
     return copies.unionAll(single)
@@ -204,8 +204,8 @@ def drop_repeated_spans(docs: DataFrame, window: int = 20, doc_id: str = "doc_id
     """``docs`` with the kept words joined by blanks, plus ``n_words`` and ``n_removed``."""
     keyed = docs.select(F.col(doc_id).cast("long").alias("doc"),
                         F.xxhash64(F.col(text)).alias("version"), F.col(text).alias("text"))
-    spans = (repeated_spans(keyed, window).groupBy("doc", "version")
-             .agg(F.collect_list(F.struct("start", "size")).alias("spans")))
+    spans = stored(repeated_spans(keyed, window).groupBy("doc", "version")
+                   .agg(F.collect_list(F.struct("start", "size")).alias("spans")), "spans")
     columns = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
     whole = docs.select(F.struct(*columns).alias("row"), F.col(doc_id).cast("long").alias("doc"),
                         F.xxhash64(F.col(text)).alias("version"))
