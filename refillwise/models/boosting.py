@@ -8,6 +8,7 @@ are rejected rather than silently ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -25,6 +26,7 @@ from refillwise.session import work_dir
 CLASSIFIER_DEFAULTS = {"maxIter": 100, "stepSize": 0.1, "maxDepth": 6}
 UNSUPPORTED = {"reg_alpha", "reg_lambda"}
 SEED = 42
+ROWS_PER_TASK = 20_000
 
 
 def check_params(params: dict) -> dict:
@@ -57,16 +59,24 @@ def probability_of_one(scored: DataFrame, col: str = "probability") -> DataFrame
 
 
 def fit_many(estimator, train: DataFrame, param_maps: list[dict],
-             parallelism: int = 8) -> list:
-    """Fit one model per parameter map, several at a time.
+             parallelism: int = 8, finish: Callable = lambda model: model) -> list:
+    """Fit one model per parameter map, several at a time, and ``finish`` each.
 
     Each fit is a sequence of small Spark jobs; running fits on separate
-    threads lets the scheduler overlap them on the cluster.
+    threads lets the scheduler overlap them on the cluster. The rows are
+    cached in as many partitions as they fill, since every job of a fit
+    starts a task for each.
     """
+    rows = train.select(estimator.getFeaturesCol(), estimator.getLabelCol())
+    rows = rows.coalesce(max(1, -(-train.count() // ROWS_PER_TASK))).persist()
+
     def fit(pm):
-        return estimator.copy(pm).fit(train)
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(fit, param_maps))
+        return finish(estimator.copy(pm).fit(rows))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            return list(pool.map(fit, param_maps))
+    finally:
+        rows.unpersist()
 
 
 class FittedTrees:

@@ -50,27 +50,24 @@ def split_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.split_summary(splits.split_by_customer(fr.labels), fr.remaining)
 
 
-def labelled_splits(fr: RefillFrames) -> DataFrame:
-    table = training_table(fr)
-    return model_table(table).join(splits.split_by_customer(table), "cust_no")
-
-
 def write_training_splits(spark: SparkSession, fr: RefillFrames,
-                          path: str | None = None, fmt: str = "parquet") -> str:
-    """Write the labelled customer table as one folder per split."""
+                          path: str | None = None) -> DataFrame:
+    """Write the labelled customer table as one CSV folder per split; read it back."""
     path = path or work_dir(spark, "training-splits")
-    write_splits(labelled_splits(fr), path, fmt)
-    return path
+    table = training_table(fr)
+    rows = table.join(splits.split_by_customer(table), "cust_no")
+    write_splits(rows, path)
+    return read_splits(spark, path, rows.schema)
 
 
 def write_training_splits_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    fr = RefillFrames.load(spark, data_dir)
-    return read_splits(spark, write_training_splits(spark, fr))
+    """Split and label of every customer in the written training set."""
+    return write_training_splits(spark, RefillFrames.load(spark, data_dir)).select(
+        "cust_no", "split", F.col("active_flag").cast("int"))
 
 
 def class_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    fr = RefillFrames.load(spark, data_dir)
-    table = read_splits(spark, write_training_splits(spark, fr))
+    table = write_training_splits(spark, RefillFrames.load(spark, data_dir))
     return splits.class_distribution(table).select(
         "split", F.col("active_flag").cast("int"), "customers")
 

@@ -38,8 +38,8 @@ class ActivityStudy:
         table = training_table(fr)
         labelled = model_table(table).join(splits.split_by_customer(table), "cust_no")
         self.splits_path = f"{self.out_dir}/splits"
-        write_splits(labelled, self.splits_path)
-        self.table = read_splits(spark, self.splits_path)
+        write_splits(labelled, self.splits_path, "parquet")
+        self.table = read_splits(spark, self.splits_path, labelled.schema, "parquet")
         self.features = feature_columns(self.table, {"split"})
 
     def part(self, *names: str) -> DataFrame:
@@ -181,8 +181,18 @@ def search_trials(st: ActivityStudy, n_trials: int = 50, seed: int = 42) -> Data
     return _TRIALS[key]
 
 
+def save_best(st: ActivityStudy, trials: DataFrame, name: str) -> FittedTrees:
+    """Refit the winning trial on the train customers and save the model."""
+    fitted = st.fit(**tuning.best_params(trials))
+    fitted.model.write().overwrite().save(f"{st.out_dir}/{name}")
+    return fitted
+
+
 def tune_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search_trials(study(spark, data_dir))
+    st = study(spark, data_dir)
+    trials = search_trials(st)
+    save_best(st, trials, "best_of_search")
+    return trials
 
 
 def tune_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,17 +200,16 @@ def tune_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     trials = tuning.tune_holdout(spark, st.part("train"),
                                  st.table.where(F.col("split") == "validation"),
                                  st.features, st.label)
-    path = f"{st.out_dir}/trials_holdout"
-    trials.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    save_best(st, trials, "best_of_grid")
+    return trials.drop("trial")
 
 
 def tune_cv_trials(st: ActivityStudy, grid: dict | None = None) -> DataFrame:
-    """Customer-grouped 3-fold search over the train and validation customers."""
-    pool = st.part("train", "validation")
-    trials = tuning.tune_cv(st.spark, pool, st.features, st.label, grid)
+    """Customer-grouped 3-fold search over the train customers; saves the refitted best."""
+    trials = tuning.tune_cv(st.spark, st.part("train"), st.features, st.label, grid)
     path = f"{st.out_dir}/trials_cv"
     trials.write.mode("overwrite").parquet(path)
+    save_best(st, trials, "best_of_folds")
     return st.spark.read.parquet(path)
 
 
@@ -233,7 +242,7 @@ def activity_model_run(spark: SparkSession, data_dir: str, segment: str | None =
     else:
         st = ActivityStudy(spark, fr)
     trials = search_trials(st, n_trials, seed)
-    fitted = st.fit(**tuning.best_params(trials))
+    fitted = save_best(st, trials, "best_of_search")
     summary = shap_summary(shap_values(st, fitted))
     summary.write.mode("overwrite").parquet(f"{st.out_dir}/shap_summary_best")
     return split_metrics(st, fitted)
@@ -329,8 +338,8 @@ class RecencyStudy:
         table = model_table(feats.join(target, "cust_no", "left").join(fr.labels, "cust_no", "left"))
         table = table.where(F.col(self.target).isNotNull())
         labelled = table.join(splits.split_rows(feats), "cust_no")
-        write_splits(labelled, f"{self.out_dir}/splits")
-        self.table = read_splits(spark, f"{self.out_dir}/splits")
+        write_splits(labelled, f"{self.out_dir}/splits", "parquet")
+        self.table = read_splits(spark, f"{self.out_dir}/splits", labelled.schema, "parquet")
         self.features = feature_columns(self.table, {"split", self.target})
 
     def fit(self) -> FittedTrees:

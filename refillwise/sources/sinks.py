@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -13,28 +14,44 @@ def plain_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if not isinstance(f.dataType, nested)]
 
 
-def write_splits(df: DataFrame, path: str, fmt: str = "parquet",
-                 split_col: str = "split") -> None:
-    """Write one folder per split value (``split=train`` ...).
+NESTED = (T.ArrayType, T.MapType, T.StructType)
+# Quotes are doubled, and blanks at the ends of a text are kept.
+CSV = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False,
+       "ignoreTrailingWhiteSpace": False}
+# Stands for a quoted empty text while reading, which Spark would take for a null.
+EMPTY = "\uE000"
 
-    CSV output keeps only the columns CSV can hold, with a header.
-    """
-    writer_df = df.select(*plain_columns(df)) if fmt == "csv" else df
-    writer = writer_df.write.mode("overwrite").partitionBy(split_col)
-    if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.parquet(path)
 
+def write_splits(df: DataFrame, path: str, fmt: str = "csv", split_col: str = "split") -> None:
+    """Write one folder per split value (``split=train`` ...), as CSV with a header.
 
-def read_splits(spark: SparkSession, path: str, fmt: str = "parquet",
-                schema: T.StructType | None = None) -> DataFrame:
+    CSV holds lists, maps and structs as JSON text; ``read_splits`` turns them
+    back. Every column is written.
+    """
     if fmt == "csv":
-        reader = spark.read.option("header", True)
-        reader = reader.schema(schema) if schema is not None else \
-            reader.option("inferSchema", True)
-        return reader.csv(path)
-    return spark.read.parquet(path)
+        df = df.select(*(F.to_json(f.name).alias(f.name) if isinstance(f.dataType, NESTED)
+                         else f.name for f in df.schema))
+    options = CSV if fmt == "csv" else {}
+    df.write.mode("overwrite").partitionBy(split_col).format(fmt).options(**options).save(path)
+
+
+def read_splits(spark: SparkSession, path: str, schema: T.StructType,
+                fmt: str = "csv") -> DataFrame:
+    """The rows that ``write_splits`` wrote, with the columns and types of ``schema``."""
+    if fmt != "csv":
+        return spark.read.format(fmt).schema(schema).load(path).select(*schema.names)
+    stored = T.StructType([T.StructField(f.name, T.StringType()) if isinstance(f.dataType, NESTED)
+                           else f for f in schema])
+    rows = spark.read.schema(stored).options(**CSV, mode="FAILFAST", emptyValue=EMPTY).csv(path)
+
+    def restored(field: T.StructField) -> Column:
+        if isinstance(field.dataType, NESTED):
+            return F.from_json(field.name, field.dataType)
+        if isinstance(field.dataType, T.StringType):
+            return F.when(F.col(field.name) == EMPTY, "").otherwise(F.col(field.name))
+        return F.col(field.name)
+
+    return rows.select(*(restored(f).alias(f.name) for f in schema))
 
 
 def write_predictions(scored: DataFrame, path: str, fmt: str = "csv") -> None:

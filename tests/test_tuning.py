@@ -28,12 +28,12 @@ def test_holdout_prefix_matches_separate_fit(spark, data):
     train, val, feats = data
     trials = tuning.tune_holdout(spark, boosting.assemble(train, feats), val, feats,
                                  grid=GRID, parallelism=2)
-    got = {int(r["maxIter"]): r["val_auc"] for r in trials.collect()}
+    got = {r["n_trees"]: r["validation_auc"] for r in trials.collect()}
     model = boosting.classifier(maxIter=2, maxDepth=2).fit(boosting.assemble(train, feats))
     scored = FittedTrees(spark, model, feats).margins_frame(val, ["cust_no", "active_flag"])
     want = metrics.roc_auc(scored, "active_flag", "margin").first()["auc"]
     assert got[2] == pytest.approx(want)
-    assert trials.where(F.col("best")).count() == 1
+    assert trials.where(F.col("is_best")).count() == 1
 
 
 def test_search_draws_are_seeded():
@@ -48,10 +48,17 @@ def test_cv_folds_by_customer(spark, data):
     trials = tuning.tune_cv(spark, boosting.assemble(train, feats), feats, grid=GRID,
                             parallelism=2)
     assert trials.count() == 2
-    assert all(0.0 <= r["val_auc"] <= 1.0 for r in trials.collect())
+    assert all(0.0 <= r["validation_auc"] <= 1.0 for r in trials.collect())
 
 
 def test_early_stopping_round():
     values = {r: v for r, v in enumerate([0.5, 0.6, 0.7, 0.65] + [0.6] * 20, start=1)}
     assert best_round(values, patience=10) == 3
     assert best_round({1: 3.0, 2: 2.0, 3: 4.0}, patience=10, higher=False) == 2
+
+
+def test_first_of_equal_trials_wins(spark):
+    trials = tuning.expand(GRID)
+    rows = tuning.trials_frame(spark, trials, [0.7, 0.7])
+    assert [r["is_best"] for r in rows.orderBy("trial").collect()] == [True, False]
+    assert tuning.best_params(rows) == trials[0]
