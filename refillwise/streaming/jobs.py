@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from refillwise.operators.enrich import classify_lines
+from refillwise.operators.refill import (PRODUCT_KEYS, adherence_report, is_remaining,
+                                         product_dot_stats, refill_lines)
 from refillwise.sources.extract import parse_export_lines
-from refillwise.streaming.upsert import read_upserted, upsert_writer
+from refillwise.streaming.upsert import read_upserted, upsert_batch, upsert_writer
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -55,10 +58,10 @@ def run(query) -> None:
         raise query.exception()
 
 
-def run_upsert(updates: DataFrame, keys: list[str], table_path: str,
-               checkpoint: str, available_now: bool = True) -> None:
+def run_upsert(updates: DataFrame, table_path: str, checkpoint: str,
+               available_now: bool = True) -> None:
     writer = (updates.writeStream.outputMode("update")
-              .foreachBatch(upsert_writer(table_path, keys))
+              .foreachBatch(upsert_writer(table_path))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     run(writer.start())
@@ -69,18 +72,16 @@ def run_customer_activity(spark: SparkSession, source: str, schema: T.StructType
     """Stream order lines into the upserted customer activity table."""
     lines = file_stream(spark, source, schema, max_files_per_trigger)
     table = f"{out_dir}/customer_activity"
-    run_upsert(customer_activity_updates(lines), ["cust_no"], table,
-               f"{out_dir}/_checkpoint_activity")
-    return read_upserted(spark, table)
+    run_upsert(customer_activity_updates(lines), table, f"{out_dir}/_checkpoint_activity")
+    return read_upserted(spark, table, ["cust_no"])
 
 
 def run_segment_days(spark: SparkSession, source: str, schema: T.StructType,
                      out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     lines = file_stream(spark, source, schema, max_files_per_trigger)
     table = f"{out_dir}/segment_days"
-    run_upsert(segment_day_updates(lines), ["product_segment", "transaction_dte"],
-               table, f"{out_dir}/_checkpoint_segment_days")
-    return read_upserted(spark, table)
+    run_upsert(segment_day_updates(lines), table, f"{out_dir}/_checkpoint_segment_days")
+    return read_upserted(spark, table, ["product_segment", "transaction_dte"])
 
 
 def run_export_ingest(spark: SparkSession, source: str, schema: T.StructType,
@@ -96,40 +97,42 @@ def run_export_ingest(spark: SparkSession, source: str, schema: T.StructType,
     return spark.read.parquet(table)
 
 
+def affected_customers(classified: DataFrame, batch_id: int) -> DataFrame:
+    """Customers whose report a batch can change.
+
+    ``classified`` holds all lines received so far with their ``batch_id``.
+    These are the customers with lines in the batch, and the buyers of the
+    products whose median therapy days the batch moved: every ratio against
+    such a product changes. Medians that stay cause no work.
+    """
+    remaining = classified.where(is_remaining())
+    before = F.median(F.when(F.col("batch_id") < batch_id, F.col("mixed_dot")))
+    in_batch = F.col("batch_id") == batch_id
+    moved = (remaining.groupBy(*PRODUCT_KEYS)
+             .agg(before.alias("before"), F.median("mixed_dot").alias("after"))
+             .where(~F.col("before").eqNullSafe(F.col("after"))))
+    buyers = remaining.join(moved, PRODUCT_KEYS, "left_semi")
+    return classified.where(in_batch).select("cust_no").union(buyers.select("cust_no")).distinct()
+
+
 def refill_adherence_updater(articles: DataFrame, molecules: DataFrame,
                              lines_path: str, report_path: str):
     """foreachBatch step that keeps the adherence report current.
 
     Each batch of raw order lines is stored under its batch id (a replayed
-    batch overwrites its own folder). The report is then recomputed only for
-    affected customers: those with lines in the batch, and those who bought a
-    product whose median therapy days the batch changed, because a late
-    line can change earlier gaps and every ratio against that product.
-    Medians are taken over all stored lines; histories over the affected
-    customers' lines only.
+    batch overwrites its own folder). The report is then recomputed for the
+    affected customers only, from their whole histories, because a late line
+    can change earlier gaps. Medians are taken over all stored lines.
     """
-    from refillwise.operators.enrich import classify_lines
-    from refillwise.operators.refill import (adherence_report, is_remaining,
-                                             product_dot_stats, refill_lines)
-    from refillwise.streaming.upsert import upsert_batch
-
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        (batch.withColumn("batch_id", F.lit(epoch_id)).write.mode("overwrite")
+    def process(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(lines_path))
-        stored = spark.read.parquet(lines_path).drop("batch_id")
-        classified = classify_lines(stored, articles, molecules)
-        new = classify_lines(batch, articles, molecules).where(is_remaining())
-        touched_products = new.select("pharm_no", "product_atc").distinct()
-        by_product = (classified.where(is_remaining())
-                      .join(touched_products, ["pharm_no", "product_atc"], "left_semi")
-                      .select("cust_no"))
-        affected = (batch.where(F.col("cust_no").isNotNull()).select("cust_no")
-                    .union(by_product).distinct())
-        mine = classified.join(affected, "cust_no", "left_semi")
+        received = batch.sparkSession.read.parquet(lines_path).where(F.col("batch_id") <= batch_id)
+        classified = classify_lines(received, articles, molecules)
+        mine = classified.join(affected_customers(classified, batch_id), "cust_no", "left_semi")
         lines = refill_lines(mine, stats=product_dot_stats(classified))
-        upsert_batch(adherence_report(lines), report_path, ["cust_no"])
+        upsert_batch(adherence_report(lines), report_path, batch_id)
 
     return process
 
@@ -145,4 +148,4 @@ def run_refill_adherence(spark: SparkSession, source: str, schema: T.StructType,
              .option("checkpointLocation", f"{out_dir}/_checkpoint_adherence")
              .trigger(availableNow=True).start())
     run(query)
-    return read_upserted(spark, report)
+    return read_upserted(spark, report, ["cust_no"])

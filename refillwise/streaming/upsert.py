@@ -1,63 +1,35 @@
 """Key-based upserts of streaming aggregates into a Parquet table.
 
 A streaming aggregation in ``update`` mode emits, per micro-batch, the full
-current value of every key that changed. ``upsert_batch`` replaces those keys
-in a table that is hash-bucketed on the key: only the buckets a batch
-touches are read, merged and rewritten (dynamic partition overwrite), so a
-trigger costs the size of its touched buckets, not of the whole table.
-
-Replaying a batch after a failure rewrites the same values for the same
-keys, so the sink is idempotent and the checkpointed stream is exactly-once
-end to end.
+current value of every key that changed. Each batch is appended under its own
+batch id and readers take the latest row of every key, so a trigger costs the
+size of its batch and nothing that is stored is ever rewritten.
+
+A job can stop at any point: rows of earlier batches stay, and a replayed
+batch appends the same values for the same keys, which changes no result.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "key_bucket"
-
-
-def bucket_of(keys: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def upsert_batch(batch: DataFrame, path: str, keys: list[str], buckets: int = 64) -> None:
-    spark = batch.sparkSession
-    batch = batch.withColumn(BUCKET, bucket_of(keys, buckets))
-    current = read_table(spark, path)
-    if current is None:
-        merged = batch
-    else:
-        touched = batch.select(BUCKET).distinct()
-        old = current.join(F.broadcast(touched), BUCKET, "left_semi")
-        # Null keys are values of their own, so they must match each other.
-        new = batch.select(*(F.col(k).alias(f"_new_{k}") for k in keys))
-        same = [old[k].eqNullSafe(new[f"_new_{k}"]) for k in keys]
-        merged = old.join(new, same, "left_anti") \
-            .unionByName(batch.select(*current.columns))
-        # Materialise in the shared checkpoint folder before overwriting the
-        # buckets that were just read.
-        merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-
-
-def upsert_writer(path: str, keys: list[str], buckets: int = 64):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        upsert_batch(batch, path, keys, buckets)
+BATCH = "batch_id"
+
+
+def upsert_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    batch.withColumn(BATCH, F.lit(batch_id)).write.mode("append").partitionBy(BATCH).parquet(path)
+
+
+def upsert_writer(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch, path, batch_id)
     return write
 
 
-def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+def read_upserted(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The latest row of every key; null keys are keys like others."""
+    rows = spark.read.parquet(path)
+    values = [c for c in rows.columns if c not in (*keys, BATCH)]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("latest"))
+    return latest.select(*keys, *(F.col("latest").getField(c).alias(c) for c in values))

@@ -71,10 +71,24 @@ def test_export_ingest_is_exactly_once(spark):
     assert rows == [("f1.csv", 1), ("f2.csv", 2)]
 
 
-def test_upsert_replaces_rows_with_null_keys(spark):
+def test_upsert_replaces_rows_with_null_keys_and_takes_replays(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "table")
-    for total in (1, 2):
-        upsert.upsert_batch(spark.createDataFrame([(None, total), (5, total)], "k long, total int"),
-                            path, ["k"])
-    rows = [tuple(r) for r in upsert.read_upserted(spark, path).collect()]
-    assert sorted(rows, key=str) == [(5, 2), (None, 2)]
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "k long, total int")
+
+    upsert.upsert_batch(batch((None, 1), (5, 1), (6, 1)), path, 0)
+    # The second batch stops after its first row and is then sent again.
+    upsert.upsert_batch(batch((5, 2)), path, 1)
+    upsert.upsert_batch(batch((None, None), (5, 2)), path, 1)
+    rows = [tuple(r) for r in upsert.read_upserted(spark, path, ["k"]).collect()]
+    assert sorted(rows, key=str) == [(5, 2), (6, 1), (None, None)]
+
+
+def test_batches_that_move_no_median_recompute_only_their_customers(spark):
+    schema = "cust_no long, pharm_no long, product_atc string, mixed_dot double, batch_id int"
+    lines = [(1, 7, "A", 30.0, 0), (2, 7, "A", 30.0, 0), (3, 8, "B", 10.0, 0)]
+    same = spark.createDataFrame([*lines, (4, 7, "A", 30.0, 1)], schema)
+    moved = spark.createDataFrame([*lines, (4, 8, "B", 30.0, 1)], schema)
+    assert {r[0] for r in jobs.affected_customers(same, 1).collect()} == {4}
+    assert {r[0] for r in jobs.affected_customers(moved, 1).collect()} == {3, 4}
