@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from refillwise.functions.text import (clean_company_name, distinct_cleaned,
                                        normalize_baseproduct)
 from refillwise.operators import customers as cust
-from refillwise.operators import filters, refill, trends
+from refillwise.operators import filters, refill, therapy, trends, versions
 from refillwise.operators.columns import LINE_KEYS, HISTORY_ORDER
 from refillwise.operators.enrich import (classified_lines,
                                          dimension_key_check,
                                          enrichment_row_counts)
 from refillwise.operators.history import history_sort
 from refillwise.plans.frames import RefillFrames
+from refillwise.session import work_dir
 from refillwise.sources.extract import parse_export_lines
 from refillwise.sources.tables import (read_articles, read_extract_lines,
                                        read_molecules, read_order_lines)
@@ -227,6 +228,18 @@ def recency_target_report(spark: SparkSession, data_dir: str,
                                reference_date)
 
 
+# --- therapies --------------------------------------------------------------
+
+def therapy_periods_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each customer kept to a drug class, and how much was supplied."""
+    return therapy.therapy_periods(RefillFrames.load(spark, data_dir).classified)
+
+
+def therapy_persistence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of therapies still running after each duration, per drug group."""
+    return therapy.therapy_persistence(therapy_periods_report(spark, data_dir))
+
+
 # --- segments and switching -------------------------------------------------
 
 def product_switch_matrix_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,6 +316,27 @@ def approx_refill_ratio_quantiles_report(spark: SparkSession, data_dir: str,
         F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "ratios")
 
 
+# --- corrected exports and complaints ---------------------------------------
+
+def current_order_lines_report(spark: SparkSession, data_dir: str,
+                               out_dir: str | None = None) -> DataFrame:
+    """Write the current version of every order line; return its key figures.
+
+    The written table holds all columns. Without ``out_dir`` it goes to a new
+    folder under the shared working folder.
+    """
+    path = out_dir or work_dir(spark, "current-order-lines")
+    versions.current_lines(read_order_lines(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path).select(
+        *versions.LINE, "extract_ts", "cust_no", "transaction_dte", "pharm_no", "mixed_dot",
+        "first_mixed_dot", "versions", "exported_rows")
+
+
+def complaint_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complaint about an order line as a row of its own."""
+    return versions.complaint_log(read_order_lines(spark, data_dir))
+
+
 # --- export ingest ----------------------------------------------------------
 
 def ingest_order_extract_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,8 @@ REPORTS = {
     "customer_profile": reports.customer_profile_report,
     "customer_features": reports.customer_features_report,
     "customer_sequences": reports.customer_sequences_report,
+    "therapy_periods": reports.therapy_periods_report,
+    "current_order_lines": reports.current_order_lines_report,
     "roc_auc": datasets.roc_auc_report,
     "clean_company_names": reports.company_names_report,
     "normalize_baseproducts": reports.baseproduct_names_report,
