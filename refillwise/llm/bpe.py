@@ -304,7 +304,8 @@ def encode(text: Column | str, vocabulary: str | None = None) -> Column:
                                         pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
 
     encode_texts.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(encode_texts, "array<int>")(text)
+    # Spark repeats deterministic functions for each use of their result.
+    return F.arrow_udf(encode_texts, "array<int>").asNondeterministic()(text)
 
 
 def decode(tokens: Column | str, vocabulary: str | None = None) -> Column:
