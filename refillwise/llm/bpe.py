@@ -47,8 +47,8 @@ def word_pattern() -> re.Pattern:
 
 WORD = word_pattern()
 
-CHUNK_CHARS = 2_000_000
-CACHE_CHARS = 10_000_000
+CHUNK_CHARS = 1_000_000
+CACHE_CHARS = 4_000_000
 LONG_WORD = 200
 NEVER = 1 << 45
 TOKEN = (1 << 20) - 1
