@@ -19,6 +19,8 @@ from refillwise.operators.refill import (PRODUCT_KEYS, adherence_report, is_rema
 from refillwise.sources.extract import parse_export_lines
 from refillwise.streaming.upsert import read_upserted, upsert_batch, upsert_writer
 
+SEGMENT_DAY = ["product_segment", "transaction_dte"]
+
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,10 +48,22 @@ def customer_activity_updates(lines: DataFrame) -> DataFrame:
 
 
 def segment_day_updates(lines: DataFrame) -> DataFrame:
-    """Lines and therapy days per product segment and order day."""
-    return lines.groupBy("product_segment", "transaction_dte").agg(
+    """Lines and therapy days per product segment, order day and customer.
+
+    Lines without a date belong to no day. A late line updates its own day,
+    however old. State holds one row per customer and day, so that customers
+    are counted exactly when the totals are read.
+    """
+    return lines.where(F.col("transaction_dte").isNotNull()).groupBy(*SEGMENT_DAY, "cust_no").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("mixed_dot").alias("therapy_days"))
+        F.sum("mixed_dot").cast("double").alias("mixed_dot"))
+
+
+def segment_day_totals(customer_days: DataFrame) -> DataFrame:
+    """Lines, distinct known customers and therapy days per segment and day."""
+    return customer_days.groupBy(*SEGMENT_DAY).agg(
+        F.sum("lines").alias("lines"), F.count("cust_no").alias("customers"),
+        F.sum("mixed_dot").alias("mixed_dot"))
 
 
 def run(query) -> None:
@@ -79,9 +93,9 @@ def run_customer_activity(spark: SparkSession, source: str, schema: T.StructType
 def run_segment_days(spark: SparkSession, source: str, schema: T.StructType,
                      out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     lines = file_stream(spark, source, schema, max_files_per_trigger)
-    table = f"{out_dir}/segment_days"
-    run_upsert(segment_day_updates(lines), table, f"{out_dir}/_checkpoint_segment_days")
-    return read_upserted(spark, table, ["product_segment", "transaction_dte"])
+    table = f"{out_dir}/segment_customer_days"
+    run_upsert(segment_day_updates(lines), table, f"{out_dir}/_checkpoint_segment_customer_days")
+    return segment_day_totals(read_upserted(spark, table, [*SEGMENT_DAY, "cust_no"]))
 
 
 def run_export_ingest(spark: SparkSession, source: str, schema: T.StructType,

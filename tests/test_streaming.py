@@ -1,5 +1,6 @@
 """Streaming jobs resume from their checkpoints without losing or repeating rows."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -32,6 +33,22 @@ def test_customer_activity_survives_restart(spark):
     assert got == {r[0]: (r[1], r[2]) for r in want.collect()}
 
 
+def test_segment_days_count_each_customer_once(spark):
+    schema = "product_segment string, transaction_dte date, cust_no long, mixed_dot double"
+    day, later = dt.date(2023, 1, 5), dt.date(2024, 3, 1)
+    first = spark.createDataFrame([("A", day, 1, 30.0), ("A", day, 2, None), ("A", None, 1, 5.0),
+                                   (None, later, None, None)], schema)
+    late = spark.createDataFrame([("A", day, 1, 10.0), ("A", day, None, 1.0), ("A", day, 3, 2.0)], schema)
+    root = tempfile.mkdtemp(prefix="stream-segments-")
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+    land(first, landing, "part1")
+    jobs.run_segment_days(spark, os.path.join(landing, "*"), first.schema, out)
+    land(late, landing, "part2")
+    result = jobs.run_segment_days(spark, os.path.join(landing, "*"), first.schema, out)
+    assert result.columns == ["product_segment", "transaction_dte", "lines", "customers", "mixed_dot"]
+    assert {tuple(r) for r in result.collect()} == {("A", day, 5, 3, 43.0), (None, later, 1, 0, None)}
+
+
 def test_adherence_report_takes_late_lines(spark):
     lines, articles, molecules = golden.frames(spark)
     root = tempfile.mkdtemp(prefix="stream-adherence-")
