@@ -92,6 +92,15 @@ def test_near_copies_share_a_class(docs):
     assert 20 not in kept and 21 not in kept and kept.count(6) == 1 and {0, 1, 9} <= set(kept)
 
 
+def test_links_count_texts_that_differ_in_case_and_marks_only(spark):
+    words = sentence(60)
+    texts = [words, words.upper(), words.replace(" ", ", "), words + " more", "One two", "one TWO", "alone"]
+    rows = [*enumerate(texts), (7, words)]
+    found = similarity.similarity_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in found.collect()} == {
+        0: (0, 3), 1: (0, 3), 2: (0, 3), 3: (0, 3), 4: (4, 1), 5: (4, 1), 6: (6, 0), 7: (0, 3)}
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")
