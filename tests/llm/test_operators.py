@@ -1,5 +1,6 @@
 """Text operators against brute force on small rows made up for the tests."""
 
+import math
 import os
 import random
 from collections import defaultdict
@@ -101,6 +102,13 @@ def test_links_count_texts_that_differ_in_case_and_marks_only(spark):
         0: (0, 3), 1: (0, 3), 2: (0, 3), 3: (0, 3), 4: (4, 1), 5: (4, 1), 6: (6, 0), 7: (0, 3)}
 
 
+def test_a_higher_recall_accepts_sketches_that_share_less():
+    assert similarity.search_effort(0.8, 0.995)[0] == 42
+    least, runs = similarity.search_effort(0.8, 0.9999)
+    too_few = sum(math.comb(64, n) * 0.8 ** n * 0.2 ** (64 - n) for n in range(least))
+    assert too_few <= 0.00005 and runs > similarity.search_effort(0.8, 0.995)[1]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")
