@@ -1,16 +1,16 @@
 """Removes long word sequences that a corpus already holds elsewhere.
 
-The corpus is seen as a De Bruijn graph whose edges are windows of ``window``
-consecutive words. A word is removed if it lies in a window whose words also
-start earlier: in a document with a smaller id, or further up in its own.
+Texts are compared by their windows of ``window`` consecutive words. A word is
+removed if it lies in a window whose words also start earlier: in a document
+with a smaller id, or further up in its own.
 
 1. Most windows occur once. Each window has one anchor, the word group of the
    smallest hash inside it, so equal windows have equal anchors. Only windows
    whose anchor occurs twice go on.
 2. Runs of such windows are cut where a window's hash says so, hence at the
-   same places in every copy. Equal pieces are paths without branches; they
-   are compacted to one row each and compared as a whole. All copies but the
-   first are repeats.
+   same places in every copy. Each piece becomes one row and is compared as a
+   whole, also where other texts branch off inside it. All copies but the first
+   are repeats.
 3. The first copies and the pieces that occur once, at the ends of repeated
    spans, are read again and compared window by window.
 
