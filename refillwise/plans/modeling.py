@@ -70,9 +70,12 @@ def study(spark: SparkSession, data_dir: str) -> ActivityStudy:
 
 
 def default_fit(st: ActivityStudy) -> FittedTrees:
+    """The classifier with default settings, saved under the study's folder."""
     key = (st.spark.sparkContext.applicationId, st.splits_path)
     if key not in _FITS:
-        _FITS[key] = st.fit()
+        fitted = st.fit()
+        fitted.model.save(f"{st.out_dir}/default_model")
+        _FITS[key] = fitted
     return _FITS[key]
 
 
