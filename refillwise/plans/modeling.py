@@ -23,8 +23,9 @@ from refillwise.plans.frames import RefillFrames
 from refillwise.session import work_dir
 from refillwise.sources.sinks import (read_splits, write_predictions,
                                       write_splits)
-from refillwise.sources.tables import (read_articles, read_molecules,
-                                       read_order_lines)
+from refillwise.sources.tables import (ARTICLES, MOLECULES, ORDER_LINES,
+                                       read_articles, read_molecules,
+                                       read_order_lines, table_versions)
 
 
 class ActivityStudy:
@@ -56,14 +57,20 @@ class ActivityStudy:
                              .alias(self.label), "probability_reorder")
 
 
-# Fitted studies are kept per session and data folder, so the reports of one
-# model (scores, importance, curves, explanations) share a single fit.
+# Fitted studies are kept per session and state of the input files, so the
+# reports of one model (scores, importance, curves, explanations) share a
+# single fit, and changed tables are studied anew.
 _STUDIES: dict[tuple, ActivityStudy] = {}
 _FITS: dict[tuple, FittedTrees] = {}
 
 
+def input_key(spark: SparkSession, data_dir: str) -> tuple:
+    return (spark.sparkContext.applicationId,
+            table_versions(spark, data_dir, ORDER_LINES, ARTICLES, MOLECULES))
+
+
 def study(spark: SparkSession, data_dir: str) -> ActivityStudy:
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = input_key(spark, data_dir)
     if key not in _STUDIES:
         _STUDIES[key] = ActivityStudy(spark, RefillFrames.load(spark, data_dir))
     return _STUDIES[key]
@@ -355,7 +362,7 @@ _RECENCY: dict[tuple, tuple] = {}
 
 
 def recency_fit(spark: SparkSession, data_dir: str, patience: int = 10):
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = input_key(spark, data_dir)
     if key not in _RECENCY:
         rs = RecencyStudy(spark, RefillFrames.load(spark, data_dir))
         fitted = rs.fit()

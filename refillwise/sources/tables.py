@@ -19,6 +19,13 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_versions(spark: SparkSession, base_dir: str, *names: str) -> tuple:
+    """Path, modification time and size of every file of some tables."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(base_dir, name) for name in names]))
+    return tuple(sorted(map(tuple, files.select("path", "modificationTime", "length").collect())))
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
     """Read one Parquet table of a data folder, optionally projected."""

@@ -17,3 +17,14 @@ def test_default_model_is_saved(spark, tmp_path):
     assert modeling.default_fit(study) is fitted
     saved = GBTClassificationModel.load(f"{tmp_path}/default_model")
     assert saved.toDebugString == model.toDebugString.replace(model.uid, saved.uid)
+
+
+def test_changed_tables_are_studied_anew(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(modeling.RefillFrames, "load", lambda *_: None)
+    monkeypatch.setattr(modeling, "ActivityStudy", lambda *_: object())
+    for name in ("order_lines", "articles", "molecules"):
+        spark.range(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    first = modeling.study(spark, str(tmp_path))
+    assert modeling.study(spark, str(tmp_path)) is first
+    spark.range(1).write.mode("append").parquet(f"{tmp_path}/order_lines.parquet")
+    assert modeling.study(spark, str(tmp_path)) is not first
