@@ -48,7 +48,9 @@ def word_pattern() -> re.Pattern:
 WORD = word_pattern()
 
 CHUNK_CHARS = 1_000_000
-CACHE_CHARS = 4_000_000
+# Memory for remembered words, and what one takes beside its characters.
+CACHE_BYTES = 96_000_000
+WORD_BYTES = 180
 LONG_WORD = 200
 NEVER = 1 << 45
 TOKEN = (1 << 20) - 1
@@ -77,6 +79,7 @@ class BytePairs:
             if text not in special:
                 self.pieces[token] = bytes(alphabet[c] for c in text)
         self.special = {text: np.int32(token).tobytes() for text, token in special.items()}
+        self.special_ids = sorted(special.values())
         for text, token in special.items():
             self.pieces[token] = text.encode()
         self.special_cut = re.compile(
@@ -105,7 +108,7 @@ class BytePairs:
                 self.byte_token[piece[0]] = token
         self._index_reachable()
         self.cache: dict[str, bytes] = {}
-        self.cache_chars = 0
+        self.cache_bytes = 0
 
     def _index_reachable(self) -> None:
         """Vocabulary for the greedy cut: entries that encode to themselves."""
@@ -221,16 +224,16 @@ class BytePairs:
 
     def learn(self, words: set[str]) -> None:
         """Put the encodings of ``words`` into the cache."""
-        new = words - self.cache.keys()
-        chars = sum(map(len, new))
-        if self.cache_chars + chars > CACHE_CHARS and self.cache:
-            self.cache, self.cache_chars, new = {}, 0, words
-            chars = sum(map(len, new))
+        cache = self.cache
+        new = [w for w in words if w not in cache]
         if not new:
             return
-        self.cache_chars += chars
-        texts = list(new)
-        raw = [w.encode("utf-8", "surrogatepass") for w in texts]
+        size = 3 * sum(map(len, new)) + WORD_BYTES * len(new)
+        if self.cache_bytes + size > CACHE_BYTES and cache:
+            self.cache, self.cache_bytes, new = {}, 0, list(words)
+            size = 3 * sum(map(len, new)) + WORD_BYTES * len(new)
+        self.cache_bytes += size
+        raw = [w.encode("utf-8", "surrogatepass") for w in new]
         tokens, ends = self.greedy(raw)
         word_of = np.repeat(np.arange(len(raw)), np.diff(ends, prepend=0))
         inside = np.flatnonzero(word_of[1:] == word_of[:-1])
@@ -239,9 +242,9 @@ class BytePairs:
         apart = self.compatible(pairs // self.size, pairs % self.size)[back]
         packed = tokens.astype(np.int32).tobytes()
         stops = (4 * ends).tolist()
-        self.cache.update(zip(texts, map(packed.__getitem__, map(slice, [0, *stops], stops))))
+        self.cache.update(zip(new, map(packed.__getitem__, map(slice, [0, *stops], stops))))
         for i in np.unique(word_of[inside[~apart]]).tolist():
-            self.cache[texts[i]] = array("i", self.merge(raw[i])).tobytes()
+            self.cache[new[i]] = array("i", self.merge(raw[i])).tobytes()
 
     def words(self, text: str) -> list[str]:
         if RECENT.search(text) is None:
@@ -250,18 +253,22 @@ class BytePairs:
         cut = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
         return [text[a:b] for _, (a, b) in cut.pre_tokenize_str(text)]
 
-    def encode_batch(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text, as packed 32-bit integers."""
+    def encode_batch(self, texts: list[str], special: bool = True) -> list[bytes]:
+        """Token ids of each text, as packed 32-bit integers.
+
+        Strings of special tokens become those tokens, or ordinary text
+        without ``special``.
+        """
         parts, seen = [], set()
         for text in texts:
-            pieces = self.special_cut.split(text) if self.special_cut else [text]
+            pieces = self.special_cut.split(text) if special and self.special_cut else [text]
             cut = [p if i % 2 else self.words(p) for i, p in enumerate(pieces)]
             parts.append(cut)
             for words in cut[::2]:
                 seen.update(words)
         self.learn(seen)
-        known, special = self.cache.__getitem__, self.special
-        return [b"".join(special[p] if i % 2 else b"".join(map(known, p))
+        known, control = self.cache.__getitem__, self.special
+        return [b"".join(control[p] if i % 2 else b"".join(map(known, p))
                          for i, p in enumerate(cut)) for cut in parts]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -293,15 +300,24 @@ def chunks(texts: pa.Array):
         yield out
 
 
+def token_lists(pairs: BytePairs, texts: pa.Array) -> pa.ListArray:
+    packed = [p for chunk in chunks(texts) for p in pairs.encode_batch(chunk)]
+    ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
+    return pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()),
+                                    pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+
+
+def decoded_texts(pairs: BytePairs, tokens: pa.Array) -> pa.Array:
+    return pa.array([pairs.decode(np.asarray(ids.values.drop_null(), dtype=np.int64))
+                     if ids.is_valid else "" for ids in tokens], type=pa.string())
+
+
 def encode(text: Column | str, vocabulary: str | None = None) -> Column:
     """The token ids (array of int) of a text column."""
     path = vocabulary_path(vocabulary)
 
     def encode_texts(texts: pa.Array) -> pa.Array:
-        packed = [p for chunk in chunks(texts) for p in load(path).encode_batch(chunk)]
-        ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
-        return pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()),
-                                        pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+        return token_lists(load(path), texts)
 
     encode_texts.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     # Spark repeats deterministic functions for each use of their result.
@@ -313,14 +329,29 @@ def decode(tokens: Column | str, vocabulary: str | None = None) -> Column:
     path = vocabulary_path(vocabulary)
 
     def decode_tokens(tokens: pa.Array) -> pa.Array:
-        pairs = load(path)
-        return pa.array([pairs.decode(np.asarray(ids.values.drop_null(), dtype=np.int64))
-                         if ids.is_valid else "" for ids in tokens], type=pa.string())
+        return decoded_texts(load(path), tokens)
 
     decode_tokens.__annotations__ = {"tokens": pa.Array, "return": pa.Array}
     return F.arrow_udf(decode_tokens, "string")(tokens)
 
 
+def round_trip(text: Column | str, vocabulary: str | None = None) -> Column:
+    """``tokens`` of a text column and the ``text`` they decode to, as a struct.
+
+    Both steps share one worker and one vocabulary, where ``encode`` and
+    ``decode`` in one query would each take their own.
+    """
+    path = vocabulary_path(vocabulary)
+
+    def encode_decode(texts: pa.Array) -> pa.Array:
+        tokens = token_lists(load(path), texts)
+        return pa.StructArray.from_arrays([tokens, decoded_texts(load(path), tokens)],
+                                          names=["tokens", "text"])
+
+    encode_decode.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(encode_decode, "tokens array<int>, text string").asNondeterministic()(text)
+
+
 def with_tokens(docs: DataFrame, vocabulary: str | None = None, text: str = "text",
                 tokens: str = "tokens") -> DataFrame:
     """``docs`` with the token ids of its text column, replacing any column of that name."""

@@ -2,7 +2,8 @@
 
 A turn is written as ``### role``, a line break, its text and ``</turn>``.
 These marks are escaped inside roles and texts, so the turns can be read back
-exactly.
+exactly. Strings of the vocabulary's control tokens, such as the end of a text,
+are encoded as ordinary text, so no turn can produce such a token.
 
 Conversations that begin with the same turns share them. Conversations are
 sorted by their turns over the whole cluster; each task merges neighbours into
@@ -135,10 +136,12 @@ def pack_conversations(rows: DataFrame, vocabulary: str | None = None,
         pairs, current = bpe.load(vocabulary), Pack()
 
         def code(turns: list[tuple[str, str]]) -> list[tuple[np.ndarray, np.ndarray]]:
+            pieces = [p for who, said in turns for p in turn_pieces(who, said)]
+            coded = [np.frombuffer(b, dtype=np.int32)
+                     for b in pairs.encode_batch(pieces, special=False)]
             out = []
-            for who, said in turns:
-                parts = [np.frombuffer(b, dtype=np.int32)
-                         for b in pairs.encode_batch([*turn_pieces(who, said)])]
+            for i, (who, _) in enumerate(turns):
+                parts = coded[3 * i:3 * i + 3]
                 out.append((np.concatenate(parts), np.repeat(
                     [False, who == loss_role, False], [len(p) for p in parts])))
             return out

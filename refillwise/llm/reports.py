@@ -26,11 +26,11 @@ def sha256(text: Column) -> Column:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digest of each document, and the digest of its decoded text."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = bpe.with_tokens(docs).select("doc_id", "tokens", bpe.decode("tokens").alias("decoded"))
-    return coded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
-                        sha256(F.array_join(F.col("tokens").cast("array<string>"), ","))
+    coded = docs.select("doc_id", bpe.round_trip("text").alias("coded"))
+    return coded.select("doc_id", F.size("coded.tokens").cast("long").alias("n_tokens"),
+                        sha256(F.array_join(F.col("coded.tokens").cast("array<string>"), ","))
                         .alias("ids_sha256"),
-                        sha256(F.col("decoded")).alias("decoded_sha256"))
+                        sha256(F.col("coded.text")).alias("decoded_sha256"))
 
 
 def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:

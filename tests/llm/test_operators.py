@@ -153,6 +153,24 @@ def test_packed_conversations_read_back(spark):
     assert rows[1]["loss_text"] == "a\\h\n" and rows[2]["loss_text"] == "" and len(rows[3]["turns"]) == 2
 
 
+def test_turns_cannot_hold_control_tokens(spark):
+    # A made-up turn that quotes the mark which ends a text.
+    said = "stop <|endoftext|> go on"
+    packs = chat.pack_conversations(spark.createDataFrame(
+        [(1, 0, "user", said), (1, 1, "<|endoftext|>", said)],
+        "conv_id long, turn long, role string, text string"))
+    control = set(bpe.load(bpe.vocabulary_path(None)).special_ids)
+    assert control and not control & set(packs.first()["tokens"])
+    assert [tuple(t) for t in chat.read_packs(packs).first()["turns"]] == [
+        ("user", said), ("<|endoftext|>", said)]
+
+
+def test_round_trip_equals_separate_encoding_and_decoding(docs):
+    both = docs.select("text", bpe.round_trip("text").alias("coded"), bpe.encode("text").alias("tokens"))
+    for r in both.collect():
+        assert r["coded"]["tokens"] == r["tokens"] and r["coded"]["text"] == (r["text"] or "")
+
+
 @pytest.mark.parametrize("split", [50, 700, 1 << 20])
 def test_archives_read_back_from_any_split(spark, tmp_path, split):
     html = "<p>" + "same " * 40
