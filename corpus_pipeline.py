@@ -50,9 +50,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its exact text."""
-    coded = bpe.with_tokens(docs.select("doc_id", "text"))
-    return coded.select("doc_id", "tokens", F.size("tokens").cast("long").alias("n_tokens"),
-                        (bpe.decode("tokens") == F.coalesce("text", F.lit(""))).alias("lossless"))
+    coded = docs.select("doc_id", "text", bpe.round_trip("text").alias("coded"))
+    return coded.select("doc_id", "coded.tokens", F.size("coded.tokens").cast("long").alias("n_tokens"),
+                        (F.col("coded.text") == F.coalesce("text", F.lit(""))).alias("lossless"))
 
 
 STAGES = [
