@@ -6,11 +6,11 @@ page or vector, with hashes in place of long texts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refillwise.llm import (bpe, chat, contamination, lines, quality, similarity, substrings,
-                            topk, toxicity, warc)
+from refillwise.llm import (bpe, chat, clusters, contamination, lines, mixing, phrases, quality,
+                            similarity, substrings, topk, toxicity, warc)
 from refillwise.llm.common import stored
 from refillwise.session import work_dir
 
@@ -113,3 +113,38 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies of each document and its links to different texts."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return similarity.similarity_classes(docs).select("doc_id", "class_id", "n_links")
+
+
+def collocation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrases.collocations(table(spark, data_dir, "documents").select("text", "lang"))
+
+
+def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources, weighing 5, 2 and 1 in turn, takes of each document."""
+    docs = mixing.sized_documents(table(spark, data_dir, "documents").select("doc_id", "text", "source"))
+    place = F.row_number().over(Window.orderBy("unnamed", "name"))
+    weighed = mixing.source_sizes(docs).withColumn("weight", F.get(F.array(*map(F.lit, (5, 2, 1))),
+                                                                   (place - 1) % 3))
+    queued = mixing.queue(docs, mixing.fair_targets(stored(weighed, "sources")))
+    return mixing.words_taken(queued, mixing.mix(queued)).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each vector after three rounds from 16 centroids, and the sums of distances."""
+    vectors = table(spark, data_dir, "embeddings").select(
+        "vec_id", topk.scaled_integers(F.col("embedding"), 64).alias("embedding"))
+    vectors = stored(clusters.usable_vectors(vectors, 64), "vectors")
+    order = sha256(F.concat(F.lit("1:"), F.col("vec_id").cast("string")))
+    centroids = clusters.fit_centroids(vectors, order)
+    found = stored(clusters.assign(vectors, centroids), "clusters")
+    named = spark.createDataFrame([(i, ",".join(map(str, c))) for i, c in enumerate(centroids.tolist())],
+                                  "cluster int, centroid string")
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = sums.agg(F.sum("cluster_inertia")).first()[0]
+    described = sums.join(named, "cluster").select(
+        "cluster", "cluster_inertia", F.lit(total).cast("long").alias("inertia"),
+        sha256(F.col("centroid")).alias("centroid_sha256"))
+    return found.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
