@@ -12,6 +12,7 @@ from refillwise.session import work_dir
 # Everything in ASCII that is neither a letter nor a digit parts two words.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -31,28 +32,25 @@ def content_key(*columns: Column) -> list[Column]:
     return [F.xxhash64(*columns), F.xxhash64(F.lit("second"), *columns)]
 
 
-def unused(df: DataFrame, *names: str) -> list[str]:
-    """``names``, each prefixed with underscores until ``df`` has no such column."""
-    taken, out = {c.lower() for c in df.columns}, []
-    for name in names:
-        while name in taken:
-            name = "_" + name
-        out.append(name)
-    return out
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
     """``df`` written once to the shared working folder and read back.
 
     Later readers scan the files instead of computing the rows again, also
     after an executor is lost, and Spark knows the true size of the table.
     The shuffle files of the job are not needed any more and are freed.
+    ``batch_rows`` bounds the rows that a Python worker gets at a time, for
+    rows with long texts.
     """
     spark = df.sparkSession
-    path, before = work_dir(spark, name), spark.conf.get(FREE_SHUFFLES, "false")
-    spark.conf.set(FREE_SHUFFLES, "true")
+    path, settings = work_dir(spark, name), {FREE_SHUFFLES: "true"}
+    if batch_rows:
+        settings[BATCH_ROWS] = str(batch_rows)
+    before = {key: spark.conf.get(key, "false") for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)

@@ -44,7 +44,8 @@ from refillwise.llm.common import stored
 SCALE = 2_000_000
 LONGEST = 4
 FILTER_BITS = 26
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_500_000
+BATCH_ROWS = 1000
 PHRASE = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("code", pa.int64()), ("f", pa.int64())])
 PHRASE_TYPE = "lang string, phrase string, code long, f long"
 
@@ -220,11 +221,11 @@ def collocations(docs: DataFrame, limit: int = 2000, least: int = 30, cover: int
     """
     docs = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text"))
     often = F.col("f") >= least
-    every_word = stored(count_phrases(docs, 1, {}), "words")
+    every_word = stored(count_phrases(docs, 1, {}), "words", BATCH_ROWS)
     totals = every_word.groupBy("lang").agg(F.sum("f").alias("n"))
     words = every_word.where(often)
     pairs = count_phrases(docs, 2, {"frequent": bit_table(words)}).where(often)
-    pairs = stored(with_bounds(scored(stored(pairs, "pairs"), words, 2), words), "scored-pairs")
+    pairs = stored(with_bounds(scored(stored(pairs, "pairs", BATCH_ROWS), words, 2), words), "scored-pairs")
     frequent, wanted, settled, left = bit_table(pairs), 2 * limit, [], docs
     while True:
         found = survivors(left, words, pairs, thresholds(pairs, wanted), frequent, least, cover)
@@ -255,13 +256,13 @@ def survivors(docs: DataFrame, words: DataFrame, pairs: DataFrame, lowest: DataF
     pairs = pairs.join(F.broadcast(lowest), "lang")
     triples = stored(count_phrases(docs, 3, {
         "frequent": frequent, "begins": bit_table(pairs.where(begins)),
-        "ends": bit_table(pairs.where(ends))}).where(often), "triples")
+        "ends": bit_table(pairs.where(ends))}).where(often), "triples", BATCH_ROWS)
     bounds = with_bounds(triples, words).join(F.broadcast(lowest), "lang")
     top_triples = stored(scored(triples, words.unionByName(pairs.select(words.columns)), 3)
                          .join(F.broadcast(lowest), "lang").where(reached), "top-triples")
     quads = stored(count_phrases(docs, 4, {
         "begins": bit_table(bounds.where(begins)), "ends": bit_table(bounds.where(ends)),
-        "reached": bit_table(top_triples)}).where(often), "quads")
+        "reached": bit_table(top_triples)}).where(often), "quads", BATCH_ROWS)
     parts = words.unionByName(pairs.select(words.columns)).unionByName(triples)
     top_quads = scored(quads, parts, 4).join(F.broadcast(lowest), "lang").where(reached)
     columns = ["lang", "phrase", "f", "l", "r", "score"]
