@@ -45,7 +45,7 @@ def stored(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame
     path, settings = work_dir(spark, name), {FREE_SHUFFLES: "true"}
     if batch_rows:
         settings[BATCH_ROWS] = str(batch_rows)
-    before = {key: spark.conf.get(key, "false") for key in settings}
+    before = {key: spark.conf.get(key) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:

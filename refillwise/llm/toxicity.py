@@ -35,8 +35,7 @@ WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SHORTEST, LONGEST = 4, 9
 PLAIN = -0.25
 MIN_Z = 3.5
-MAX_STEMS = 50_000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 RESULT = "struct<score:double,passages:array<struct<first:int,last:int,score:double>>>"
 
 
@@ -101,7 +100,7 @@ def describe(text: str, scores: StemScores) -> tuple[list[float], list[tuple[int
             20 * sum(s for _, _, s in segments) / (len(words) + 1)], passages
 
 
-def stem_scores(texts: DataFrame, min_z: float = MIN_Z, max_stems: int = MAX_STEMS) -> dict[str, float]:
+def stem_scores(texts: DataFrame, min_z: float = MIN_Z) -> dict[str, float]:
     """Log-odds of the stems that texts labelled 1 clearly prefer."""
     words = texts.select("label", F.explode(F.array(split_words(F.lower("text")))).alias("words"))
     context = (words.select("label", F.posexplode("words").alias("at", "word"), "words")
@@ -125,13 +124,14 @@ def stem_scores(texts: DataFrame, min_z: float = MIN_Z, max_stems: int = MAX_STE
     odds = log_odds(F.col("toxic"), n_toxic) - log_odds(F.col("clean"), n_clean)
     spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     rows = (counts.select("stem", odds.alias("odds"), (odds / spread).alias("z"))
-            .where(F.col("z") >= min_z).orderBy(F.desc("z"), "stem").limit(max_stems).collect())
+            .where(F.col("z") >= min_z).collect())
     return {r["stem"]: r["odds"] for r in rows}
 
 
 def _features(stems: dict[str, float]):
+    scores = StemScores(stems)
+
     def features(texts: pa.Array) -> pa.Array:
-        scores = StemScores(stems)
         return pa.array([describe(t.as_py() or "", scores)[0] for t in texts],
                         type=pa.list_(pa.float64()))
 
@@ -159,10 +159,10 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """``score`` (0 to 1) and ``passages`` (first and last word, score)."""
-        stems, weights = self.stems, self.weights
+        scores, weights = StemScores(self.stems), self.weights
 
         def score_texts(texts: pa.Array) -> pa.Array:
-            scores, out = StemScores(stems), []
+            out = []
             for value in texts:
                 x, passages = describe(value.as_py() or "", scores)
                 out.append({"score": float(logistic(np.array([x]), weights)[0]), "passages": [
