@@ -20,6 +20,8 @@ from refillwise.llm import bpe, contamination, lines, similarity, toxicity
 from refillwise.llm.common import stored
 
 MAX_TOXICITY = 0.3
+# Documents that a Python worker holds at a time.
+BATCH_ROWS = 1000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -68,5 +70,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of ``data_dir``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name)
+        docs = stored(stage(spark, docs, data_dir), name, BATCH_ROWS)
     return docs
