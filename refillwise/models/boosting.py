@@ -8,9 +8,6 @@ are rejected rather than silently ignored.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
@@ -26,7 +23,6 @@ from refillwise.session import work_dir
 CLASSIFIER_DEFAULTS = {"maxIter": 100, "stepSize": 0.1, "maxDepth": 6}
 UNSUPPORTED = {"reg_alpha", "reg_lambda"}
 SEED = 42
-ROWS_PER_TASK = 20_000
 
 
 def check_params(params: dict) -> dict:
@@ -58,36 +54,20 @@ def probability_of_one(scored: DataFrame, col: str = "probability") -> DataFrame
                              vector_to_array(F.col(col)).getItem(1))
 
 
-def fit_many(estimator, train: DataFrame, param_maps: list[dict],
-             parallelism: int = 8, finish: Callable = lambda model: model) -> list:
-    """Fit one model per parameter map, several at a time, and ``finish`` each.
+class FittedTrees:
+    """A fitted ensemble with its feature names and NumPy arrays.
 
-    Each fit is a sequence of small Spark jobs; running fits on separate
-    threads lets the scheduler overlap them on the cluster. The rows are
-    cached in as many partitions as they fill, since every job of a fit
-    starts a task for each.
+    ``model`` is the MLlib model, or None where the trees were grown elsewhere
+    and are given as ``ensemble``.
     """
-    rows = train.select(estimator.getFeaturesCol(), estimator.getLabelCol())
-    rows = rows.coalesce(max(1, -(-train.count() // ROWS_PER_TASK))).persist()
-
-    def fit(pm):
-        return finish(estimator.copy(pm).fit(rows))
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return list(pool.map(fit, param_maps))
-    finally:
-        rows.unpersist()
-
-
-class FittedTrees:
-    """A fitted MLlib ensemble with its feature names and NumPy arrays."""
 
-    def __init__(self, spark, model, features: list[str], classification: bool = True):
+    def __init__(self, spark, model, features: list[str], classification: bool = True,
+                 ensemble: Ensemble | None = None):
         self.spark = spark
         self.model = model
         self.features = features
         self.classification = classification
-        self._ensemble: Ensemble | None = None
+        self._ensemble = ensemble
 
     @property
     def ensemble(self) -> Ensemble:

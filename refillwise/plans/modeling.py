@@ -8,12 +8,14 @@ executor recomputes from it rather than from the order lines.
 
 from __future__ import annotations
 
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refillwise.functions import metrics
-from refillwise.models import boosting, tuning
+from refillwise.models import binned, boosting, tuning
+from refillwise.models.background import background_shap
 from refillwise.models.boosting import FittedTrees
 from refillwise.operators import customers as cust
 from refillwise.operators import filters, scaling, splits
@@ -43,9 +45,11 @@ class ActivityStudy:
         self.table = read_splits(spark, self.splits_path, labelled.schema, "parquet")
         self.features = feature_columns(self.table, {"split"})
 
+    def rows(self, *names: str) -> DataFrame:
+        return self.table.where(F.col("split").isin(*names))
+
     def part(self, *names: str) -> DataFrame:
-        df = self.table.where(F.col("split").isin(*names))
-        return boosting.assemble(df, self.features)
+        return boosting.assemble(self.rows(*names), self.features)
 
     def fit(self, **params) -> FittedTrees:
         model = boosting.classifier(self.label, **params).fit(self.part("train"))
@@ -173,6 +177,12 @@ def shap_dependence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return shap_dependence(values, shap_summary(values))
 
 
+def shap_background_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contributions to each test customer's margin, measured against all train customers."""
+    st = study(spark, data_dir)
+    return background_shap(default_fit(st), st.rows("test"), st.rows("train"))
+
+
 # --- tuning -----------------------------------------------------------------
 
 _TRIALS: dict[tuple, DataFrame] = {}
@@ -182,23 +192,28 @@ def search_trials(st: ActivityStudy, n_trials: int = 50, seed: int = 42) -> Data
     """Seeded 50-trial search, written under the study folder and reused."""
     key = (st.spark.sparkContext.applicationId, st.splits_path, n_trials, seed)
     if key not in _TRIALS:
-        trials = tuning.tune_search(st.spark, st.part("train"),
-                                    st.table.where(F.col("split") == "validation"),
-                                    st.features, st.label, n_trials, seed)
-        path = f"{st.out_dir}/trials_search"
-        trials.write.mode("overwrite").parquet(path)
-        _TRIALS[key] = st.spark.read.parquet(path)
+        trials = tuning.tune_holdout(st.spark, st.rows("train"), st.rows("validation"), st.features,
+                                     st.label, tuning.sample_space(n_trials, seed))
+        _TRIALS[key] = save_trials(st, trials, "trials_search")
     return _TRIALS[key]
 
 
+def save_trials(st: ActivityStudy, trials: DataFrame, name: str) -> DataFrame:
+    path = f"{st.out_dir}/{name}-{uuid.uuid4().hex[:12]}"
+    trials.coalesce(1).write.parquet(path)
+    return st.spark.read.parquet(path)
+
+
 def save_best(st: ActivityStudy, trials: DataFrame, name: str) -> FittedTrees:
-    """Refit the winning trial on the train customers and save the model."""
-    fitted = st.fit(**tuning.best_params(trials))
-    fitted.model.write().overwrite().save(f"{st.out_dir}/{name}")
-    return fitted
+    """Refit the winning trial on the train customers and save its trees."""
+    sample = binned.Sample.draw(st.rows("train").withColumn("fold", F.lit(0)), st.features, st.label)
+    ensemble, = binned.fit_each(st.spark, sample, [(tuning.best_settings(trials), None)])
+    binned.save_ensemble(st.spark, ensemble, st.features, f"{st.out_dir}/{name}-{uuid.uuid4().hex[:12]}")
+    return FittedTrees(st.spark, None, st.features, ensemble=ensemble)
 
 
 def tune_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation AUC of 50 random settings; the best is refitted and saved."""
     st = study(spark, data_dir)
     trials = search_trials(st)
     save_best(st, trials, "best_of_search")
@@ -206,21 +221,20 @@ def tune_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation AUC of a grid of 108 settings; the best is refitted and saved."""
     st = study(spark, data_dir)
-    trials = tuning.tune_holdout(spark, st.part("train"),
-                                 st.table.where(F.col("split") == "validation"),
-                                 st.features, st.label)
+    trials = save_trials(st, tuning.tune_holdout(spark, st.rows("train"), st.rows("validation"),
+                                                 st.features, st.label), "trials_grid")
     save_best(st, trials, "best_of_grid")
     return trials.drop("trial")
 
 
-def tune_cv_trials(st: ActivityStudy, grid: dict | None = None) -> DataFrame:
-    """Customer-grouped 3-fold search over the train customers; saves the refitted best."""
-    trials = tuning.tune_cv(st.spark, st.part("train"), st.features, st.label, grid)
-    path = f"{st.out_dir}/trials_cv"
-    trials.write.mode("overwrite").parquet(path)
+def tune_cv_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean AUC of a grid of 243 settings over three folds of the train customers."""
+    st = study(spark, data_dir)
+    trials = save_trials(st, tuning.tune_cv(spark, st.rows("train"), st.features, st.label), "trials_cv")
     save_best(st, trials, "best_of_folds")
-    return st.spark.read.parquet(path)
+    return trials.drop("trial")
 
 
 def split_metrics(st: ActivityStudy, fitted: FittedTrees, names=("validation", "test")) -> DataFrame:

@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from refillwise.functions import metrics
-from refillwise.models import boosting, tuning
+from refillwise.models import binned, tuning
 from refillwise.models.boosting import FittedTrees
 from refillwise.plans.modeling import best_round
 
-GRID = {"maxIter": [2, 4], "stepSize": [0.1], "maxDepth": [2],
-        "subsamplingRate": [1.0], "featureSubsetStrategy": ["1.0"]}
+GRID = {"n_trees": [2, 4], "learning_rate": [0.1], "max_depth": [2],
+        "subsample": [1.0], "colsample": [1.0]}
 
 
 @pytest.fixture(scope="module")
@@ -26,29 +26,73 @@ def data(spark):
 
 def test_holdout_prefix_matches_separate_fit(spark, data):
     train, val, feats = data
-    trials = tuning.tune_holdout(spark, boosting.assemble(train, feats), val, feats,
-                                 grid=GRID, parallelism=2)
+    trials = tuning.tune_holdout(spark, train, val, feats, trials=tuning.expand(GRID))
     got = {r["n_trees"]: r["validation_auc"] for r in trials.collect()}
-    model = boosting.classifier(maxIter=2, maxDepth=2).fit(boosting.assemble(train, feats))
-    scored = FittedTrees(spark, model, feats).margins_frame(val, ["cust_no", "active_flag"])
+    sample = binned.Sample.draw(train.withColumn("fold", F.lit(0)), feats, "active_flag")
+    ensemble, = binned.fit_each(spark, sample, [({**tuning.expand(GRID)[0]}, None)])
+    scored = FittedTrees(spark, None, feats, ensemble=ensemble).margins_frame(val, ["cust_no", "active_flag"])
     want = metrics.roc_auc(scored, "active_flag", "margin").first()["auc"]
     assert got[2] == pytest.approx(want)
     assert trials.where(F.col("is_best")).count() == 1
 
 
+def test_a_split_takes_the_largest_gain(data):
+    rng = np.random.default_rng(1)
+    x = rng.integers(0, 9, (120, 3)).astype(float)
+    y = (x[:, 1] + rng.normal(size=120) > 4).astype(float)
+    sample = binned.Sample(x.astype(np.uint8), [np.arange(8) + 0.5] * 3, y, np.zeros(120))
+    tree, leaf = binned.grow_tree(sample, 0.5 - y, np.full(120, 0.25), np.ones(120), np.arange(3), 1, 0.3)
+
+    def score(part):
+        return (0.5 - y[part]).sum() ** 2 / (0.25 * part.sum() + 1)
+    gains = {(f, t): score(x[:, f] <= t) + score(x[:, f] > t) - score(np.ones(120, dtype=bool))
+             for f in range(3) for t in np.arange(8) + 0.5
+             if min((x[:, f] <= t).sum(), (x[:, f] > t).sum()) >= 4}
+    best = max(gains, key=gains.get)
+    assert (tree.feature[0], tree.threshold[0]) == best and tree.gain[0] == pytest.approx(gains[best])
+    assert (leaf == np.where(x[:, best[0]] <= best[1], 1, 2)).all()
+    left = x[:, best[0]] <= best[1]
+    assert tree.value[1] == pytest.approx(-0.3 * (0.5 - y[left]).sum() / (0.25 * left.sum() + 1))
+
+
+def test_grown_trees_predict_what_they_learned(spark, data):
+    train, val, feats = data
+    sample = binned.Sample.draw(train.withColumn("fold", F.lit(0)), feats, "active_flag")
+    settings = {"n_trees": 60, "learning_rate": 0.2, "max_depth": 4, "subsample": 0.8, "colsample": 0.7}
+    ensemble, = binned.fit_each(spark, sample, [(settings, None)])
+    scored = FittedTrees(spark, None, feats, ensemble=ensemble).margins_frame(val, ["cust_no", "active_flag"])
+    assert metrics.roc_auc(scored, "active_flag", "margin").first()["auc"] > 0.9
+
+
+def test_saved_trees_read_back(spark, data, tmp_path):
+    train, _, feats = data
+    sample = binned.Sample.draw(train.withColumn("fold", F.lit(0)), feats, "active_flag")
+    ensemble, = binned.fit_each(spark, sample, [({**tuning.expand(GRID)[1]}, None)])
+    binned.save_ensemble(spark, ensemble, feats, f"{tmp_path}/model")
+    again, names = binned.read_ensemble(spark, f"{tmp_path}/model")
+    x = np.random.default_rng(2).normal(size=(50, 3))
+    assert names == feats and len(again.trees) == 4 and (again.margins(x) == ensemble.margins(x)).all()
+
+
+def test_samples_do_not_depend_on_row_order(spark, data):
+    rows = data[0].withColumn("fold", F.lit(0))
+    one, two = (binned.Sample.draw(r, data[2], "active_flag", max_rows=50)
+                for r in (rows, rows.orderBy("a").repartition(5)))
+    assert len(one.label) == 50 and (one.bins == two.bins).all() and (one.label == two.label).all()
+
+
 def test_search_draws_are_seeded():
     assert tuning.sample_space(5, 42) == tuning.sample_space(5, 42)
     for t in tuning.sample_space(50, 42):
-        assert 50 <= t["maxIter"] <= 300 and 3 <= t["maxDepth"] <= 10
-        assert 0.01 <= t["stepSize"] <= 0.2
+        assert 50 <= t["n_trees"] <= 300 and 3 <= t["max_depth"] <= 10
+        assert 0.01 <= t["learning_rate"] <= 0.2
 
 
 def test_cv_folds_by_customer(spark, data):
     train, _, feats = data
-    trials = tuning.tune_cv(spark, boosting.assemble(train, feats), feats, grid=GRID,
-                            parallelism=2)
+    trials = tuning.tune_cv(spark, train, feats, grid=GRID)
     assert trials.count() == 2
-    assert all(0.0 <= r["validation_auc"] <= 1.0 for r in trials.collect())
+    assert all(0.0 <= r["mean_auc"] <= 1.0 for r in trials.collect())
 
 
 def test_early_stopping_round():
@@ -61,4 +105,4 @@ def test_first_of_equal_trials_wins(spark):
     trials = tuning.expand(GRID)
     rows = tuning.trials_frame(spark, trials, [0.7, 0.7])
     assert [r["is_best"] for r in rows.orderBy("trial").collect()] == [True, False]
-    assert tuning.best_params(rows) == trials[0]
+    assert tuning.best_settings(rows) == trials[0]
