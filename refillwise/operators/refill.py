@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refillwise.functions.joins import broadcast_if_small
+from refillwise.operators.columns import HISTORY_ORDER
 from refillwise.operators.history import with_history
 
 PRODUCT_KEYS = ["pharm_no", "product_atc"]
@@ -65,7 +66,8 @@ def adherence_columns(early: float = 0.9, late: float = 1.1) -> dict[str, Column
 
 
 def refill_lines(classified: DataFrame, early: float = 0.9,
-                 late: float = 1.1, stats: DataFrame | None = None) -> DataFrame:
+                 late: float = 1.1, stats: DataFrame | None = None,
+                 order: list[str] = HISTORY_ORDER) -> DataFrame:
     """Every classified line with its history, switching and refill features.
 
     Adds the columns of ``with_history`` and ``switch_affinity``, the
@@ -75,14 +77,15 @@ def refill_lines(classified: DataFrame, early: float = 0.9,
     null or zero divisor), the early and late flags and ``adherence_score``.
     Lines with a null ``pharm_no`` still end the previous gap. ``stats``
     replaces the product medians computed from ``classified`` (for example
-    medians over a wider population than the lines being featured).
+    medians over a wider population than the lines being featured). ``order``
+    is the history order within a customer.
     """
     stats = broadcast_if_small(
         product_dot_stats(classified) if stats is None else stats, persist=True)
     lines = classified.join(stats, PRODUCT_KEYS, "left")
     carry = {"rem": F.when(is_remaining(), F.struct(
         F.col("median_DOT_per_product").alias("m")))}
-    lines = with_history(lines, carry=carry)
+    lines = with_history(lines, carry=carry, order=order)
     lines = switch_affinity(lines).withColumn(
         "prev_median_DOT", F.when(is_remaining(), F.col("prev_rem.m")))
     lines = lines.drop("prev_rem").withColumn(

@@ -11,7 +11,7 @@ in a number becomes null while the row is kept. Strings are kept exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Header of the order-line export, in file order, with each column's type.
@@ -54,19 +54,41 @@ def typed_cell(raw: Column, kind: str) -> Column:
     return raw
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines below the header of every CSV file under ``path``, unchanged.
+
+    Returns ``file_name`` and ``text``. The header is the first line of a file;
+    blank lines are skipped. Large files are read in splits.
+    """
+    whole_line = {"sep": "\u0001", "quote": "", "escape": "", "header": "true"}
+    lines = spark.read.schema("text string").options(**whole_line).option("recursiveFileLookup", "true").csv(path)
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), "text")
+
+
+def export_rows(lines: DataFrame) -> DataFrame:
+    """``lines`` with the typed columns of their ``text`` and a ``faulty`` flag.
+
+    A line is faulty if it has more or fewer fields than the header, or a
+    cell that is not empty but not valid either. It keeps the valid cells.
+    """
+    raw = F.from_csv(F.col("text"), f"{RAW_SCHEMA}, _ragged string",
+                     {**CSV_OPTIONS, "columnNameOfCorruptRecord": "_ragged"})
+    parsed = lines.withColumn("_r", raw)
+    faulty, cells = F.col("_r._ragged").isNotNull(), {}
+    for name, kind in EXPORT_COLUMNS:
+        text = F.col(f"_r.`{name}`")
+        text = F.when(text != "", text)
+        cells[name] = typed_cell(text, kind)
+        if kind != "string":
+            faulty |= text.isNotNull() & cells[name].isNull()
+    return parsed.withColumns({**cells, "faulty": faulty}).drop("_r")
+
+
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Typed rows of every non-header export line, keyed by file and line.
 
     A narrow, per-row transformation: it runs where the text is read, with
     no shuffle, and works the same on a batch table and on a stream.
     """
-    body = lines.where(F.col("line_no") > 1)
-    parsed = body.select(
-        "file_name", F.col("line_no").cast("long").alias("line_no"),
-        F.from_csv(F.col("text"), RAW_SCHEMA, CSV_OPTIONS).alias("_r"))
-    cells = []
-    for name, kind in EXPORT_COLUMNS:
-        raw = F.col(f"_r.`{name}`")
-        raw = F.when(raw != "", raw)
-        cells.append(typed_cell(raw, kind).alias(name))
-    return parsed.select("file_name", "line_no", *cells)
+    return export_rows(lines.where(F.col("line_no") > 1)).select(
+        "file_name", F.col("line_no").cast("long").alias("line_no"), *[name for name, _ in EXPORT_COLUMNS])

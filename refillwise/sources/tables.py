@@ -14,6 +14,10 @@ ARTICLES = "articles"
 MOLECULES = "molecules"
 EXTRACT_LINES = "order_extract_lines"
 
+ARTICLE_SCHEMA = ("PHARMACODE long, ART_ANR long, ART_BASENAME string, ART_FULLNAME string, "
+                  "ART_FORM string, CONCT string, ART_MULTIPL double")
+MOLECULE_SCHEMA = "ART_ANR long, mol_text string, mono_combi string"
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -49,32 +53,12 @@ def read_extract_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, EXTRACT_LINES)
 
 
-def read_csv_table(spark: SparkSession, path: str,
-                   schema: T.StructType | str | None = None,
-                   columns: list[str] | None = None) -> DataFrame:
-    """Strict header CSV read (articles, molecules, saved splits).
-
-    With a schema the read fails on malformed rows; without one the schema is
-    inferred, as for small dimension files.
-    """
-    reader = spark.read.option("header", True).option("escape", '"')
-    if schema is not None:
-        reader = reader.schema(schema).option("mode", "FAILFAST")
-    else:
-        reader = reader.option("inferSchema", True)
-    df = reader.csv(path)
-    return df.select(*columns) if columns else df
-
-
-def read_order_lines_csv(spark: SparkSession, path: str,
-                         schema: T.StructType | str,
-                         n_rows: int | None = None) -> DataFrame:
-    """Tolerant CSV scan of an order-line export with a declared schema.
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Strict read of a CSV table with a header.
 
-    Short rows are padded with nulls, long rows truncated and unparseable
-    cells nulled (PERMISSIVE mode). ``n_rows`` caps the rows read, as a
-    sampling option.
+    Fails on a header that does not name the columns of ``schema`` in their
+    order and on any malformed row, also where only some columns are used.
     """
-    df = (spark.read.option("header", True).option("escape", '"')
-          .option("mode", "PERMISSIVE").schema(schema).csv(path))
-    return df.limit(n_rows) if n_rows is not None else df
+    return (spark.read.schema(schema).option("header", True).option("escape", '"')
+            .option("enforceSchema", False).option("columnPruning", False)
+            .option("mode", "FAILFAST").csv(path))
