@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,12 @@ def content_key(*columns: Column) -> list[Column]:
     return [F.xxhash64(*columns), F.xxhash64(F.lit("second"), *columns)]
 
 
+def open_path(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI (``file:``, ``hdfs:``, ``s3:``) and the path in it."""
+    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") \
+        else (fs.LocalFileSystem(), path)
+
+
 def stored(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
     """``df`` written once to the shared working folder and read back.
 

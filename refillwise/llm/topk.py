@@ -7,8 +7,9 @@ that cannot reach the query's k-th best score any more are dropped and the
 survivors compacted before the next block. Every task keeps only its best k
 rows per query; those are merged per query afterwards.
 
-Queries are broadcast in blocks of at most about ``block`` rows, each against
-all vectors, so memory does not grow with their number.
+Vectors and queries are written to the shared working folder, the queries in
+blocks of about ``block`` rows. Each task reads one file of vectors and one block, so neither memory nor the plan grows with the number of queries, and
+the driver handles only file names.
 
 Defined results: null vectors and vectors with null or non-finite components
 take no part. Vectors are compared only with vectors of the same length. Rows
@@ -19,13 +20,15 @@ vector that sorts first.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from refillwise.llm.common import open_path, stored
+
+BATCH_ROWS = 10_000
 QUERY_BLOCK = 2048
 DIMENSIONS = 16
 RESULT = "query_id long, vec_id long, score long"
@@ -83,27 +86,37 @@ class Best:
         self.scores[q], self.rows[q] = scores[order], rows[order]
 
 
-def _search(queries: dict[int, tuple[np.ndarray, np.ndarray]], k: int):
+def matrices(path: str):
+    """The vectors of a written file as (ids, one row per vector), by length."""
+    store, name = open_path(path)
+    with store.open_input_file(name) as handle:
+        for batch in pq.ParquetFile(handle).iter_batches(BATCH_ROWS, columns=["vec_id", "vector"]):
+            vectors = batch.column("vector")
+            sizes, ids = np.diff(vectors.offsets.to_numpy()), batch.column("vec_id").to_numpy()
+            flat, ends = vectors.flatten().to_numpy().astype(float), np.cumsum(sizes)
+            for n in np.unique(sizes):
+                at = np.flatnonzero(sizes == n)
+                yield ids[at], flat[(ends[at] - n)[:, None] + np.arange(n)]
+
+
+def _search(k: int):
     def search(batches):
-        best = {n: Best(ids, vectors, k) for n, (ids, vectors) in queries.items()}
         for batch in batches:
-            vectors = batch.column(1)
-            sizes = np.diff(vectors.offsets.to_numpy())
-            ids = batch.column(0).to_numpy()
-            flat = vectors.flatten().to_numpy().astype(float)
-            ends = np.cumsum(sizes)
-            for n, found in best.items():
-                at = np.flatnonzero(sizes == n)
-                if len(at):
-                    places = (ends[at] - n)[None, :] + np.arange(n)[:, None]
-                    found.add(ids[at], flat[places])
-        for found in best.values():
-            sizes = [len(r) for r in found.rows]
-            if sum(sizes):
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.repeat(found.ids, sizes)), pa.array(np.concatenate(found.rows)),
-                    pa.array(np.concatenate(found.scores).astype(np.int64))],
-                    names=["query_id", "vec_id", "score"])
+            for file, block in zip(*(column.to_pylist() for column in batch.columns)):
+                queries: dict[int, list] = {}
+                for ids, vectors in matrices(block):
+                    queries.setdefault(vectors.shape[1], []).append((ids, vectors))
+                best = {n: Best(np.concatenate([i for i, _ in q]), np.concatenate([v for _, v in q]), k)
+                        for n, q in queries.items()}
+                for ids, vectors in matrices(file):
+                    if vectors.shape[1] in best:
+                        best[vectors.shape[1]].add(ids, np.ascontiguousarray(vectors.T))
+                for found in best.values():
+                    sizes = [len(r) for r in found.rows]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.repeat(found.ids, sizes)), pa.array(np.concatenate(found.rows)),
+                        pa.array(np.concatenate(found.scores).astype(np.int64))],
+                        names=["query_id", "vec_id", "score"])
 
     return search
 
@@ -121,15 +134,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, vec_id: str = "vec_
                          F.col(vector).cast("array<long>").alias("vector"))
     queries = (usable.where(is_query).groupBy(F.col(vec_id).cast("long").alias("vec_id"))
                .agg(F.min(F.col(vector).cast("array<long>")).alias("vector")))
-    blocks = 1 + queries.count() // block
-    parts = []
-    for i in range(blocks):
-        by_size: dict[int, list] = {}
-        for r in queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i).collect():
-            by_size.setdefault(len(r["vector"]), []).append(r)
-        packed = {n: (np.array([r["vec_id"] for r in rs], dtype=np.int64),
-                      np.array([r["vector"] for r in rs], dtype=float)) for n, rs in by_size.items()}
-        parts.append(rows.mapInArrow(_search(packed, k), RESULT))
+    files, queries = stored(rows, "vectors").inputFiles(), stored(queries, "queries")
+    blocks = stored(queries.repartition(1 + queries.count() // block), "query-blocks").inputFiles()
+    pairs = (vectors.sparkSession.createDataFrame([(f,) for f in files], "file string")
+             .select("file", F.explode(F.array(*map(F.lit, blocks)).cast("array<string>")).alias("block")))
+    found = pairs.repartition(max(1, len(files) * len(blocks))).mapInArrow(_search(k), RESULT)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (reduce(DataFrame.unionAll, parts).withColumn("rank", F.row_number().over(order))
+    return (found.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

@@ -30,24 +30,21 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refillwise.llm.common import open_path
+
 MAGIC = b"\x1f\x8b\x08"
 VERSION = b"WARC/1.1\r\n"
 SPLIT_BYTES = 32 << 20
 READ_BYTES = 1 << 20
-RECORD = ("page_id long, url string, record_type string, refers_to long, "
+RECORD = ("record_id string, url string, record_type string, refers_to_record string, "
           "payload_bytes long, payload_digest string, payload binary")
+PAGE_ID = r"^<urn:page:(-?[0-9]+)>$"
 BLANK = re.compile(r"[\x00-\x20\x7f]")
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") \
-        else (fs.LocalFileSystem(), folder)
-
-
 def with_revisits(pages: DataFrame, min_bytes: int = 100, page_id: str = "page_id",
                   url: str = "url", payload: str = "html") -> DataFrame:
     """Pages as records to write; ``refers_to`` is set for repeated payloads."""
@@ -85,7 +82,7 @@ def write_archives(records: DataFrame, folder: str) -> list[tuple[str, int]]:
     """Write the rows of ``with_revisits``; returns each archive's name and size."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open(folder)
+        store, root = open_path(folder)
         name, size = f"part-{uuid.uuid4().hex}.warc.gz", 0
         store.create_dir(root, recursive=True)
         with store.open_output_stream(f"{root}/{name}", compression=None) as out:
@@ -161,27 +158,42 @@ def range_records(handle, start: int, end: int) -> Iterator[bytes]:
         yield _member(source)
 
 
-def parse_record(record: bytes) -> dict:
-    """The columns of one decoded record; digest and size of the full payload."""
+def header_fields(lines: bytes) -> dict[str, str]:
+    """Header lines by lower-case name."""
+    named = (line.partition(":") for line in lines.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in named}
+
+
+def parse_record(record: bytes) -> dict | None:
+    """The columns of a response or revisit record, with the size and digest of its full payload.
+
+    Other records give None. A revisit tells the size and digest only if its
+    headers do; a digest other than SHA-256 keeps its prefix.
+    """
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    block = rest[:int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    number = lambda name: int(v) if (v := fields.get(name, "none").rstrip(">").rpartition(":")[2]) \
-        != "none" else None
-    revisit = fields["WARC-Type"] == "revisit"
-    length = int(http.decode().lower().rpartition("content-length: ")[2].split("\r\n")[0])
-    return {"page_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"),
-            "record_type": fields["WARC-Type"],
-            "refers_to": number("WARC-Refers-To"),
-            "payload_bytes": length if revisit else len(payload),
-            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:") if revisit
-            else hashlib.sha256(payload).hexdigest(), "payload": None if revisit else payload}
+    fields = header_fields(head)
+    kind = fields.get("warc-type")
+    if kind not in ("response", "revisit"):
+        return None
+    block = rest[:int(fields.get("content-length", len(rest)))]
+    http, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+    row = {"record_id": fields.get("warc-record-id"), "url": fields.get("warc-target-uri"),
+           "record_type": kind, "refers_to_record": fields.get("warc-refers-to")}
+    if kind == "response":
+        return row | {"payload_bytes": len(payload), "payload": payload,
+                      "payload_digest": hashlib.sha256(payload).hexdigest()}
+    length, digest = header_fields(http).get("content-length", ""), fields.get("warc-payload-digest")
+    return row | {"payload_bytes": int(length) if length.isdigit() else None, "payload": None,
+                  "payload_digest": digest and digest.removeprefix("sha256:")}
 
 
 def read_archives(spark: SparkSession, archives: list[tuple[str, int]],
                   split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """All records of the archives, given as (URI, size), one row each."""
+    """All responses and revisits in the archives, given as (URI, size), one row each.
+
+    ``page_id`` and ``refers_to`` are the page numbers that ``write_archives``
+    puts into record ids, and null in archives from elsewhere.
+    """
     files = spark.createDataFrame(archives, "path string, size long")
     ranges = files.select("path", F.explode(F.sequence(
         F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)),
@@ -189,21 +201,25 @@ def read_archives(spark: SparkSession, archives: list[tuple[str, int]],
     count = sum(1 + size // split_bytes for _, size in archives)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()),
-                            ("record_type", pa.string()), ("refers_to", pa.int64()),
+        schema = pa.schema([("record_id", pa.string()), ("url", pa.string()),
+                            ("record_type", pa.string()), ("refers_to_record", pa.string()),
                             ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                             ("payload", pa.binary())])
         for batch in batches:
             for path, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                store, name = _open(os.path.dirname(path))
+                store, name = open_path(os.path.dirname(path))
                 with store.open_input_file(f"{name}/{os.path.basename(path)}") as handle:
                     rows, held = [], 0
                     for record in range_records(handle, start, start + split_bytes):
-                        rows.append(parse_record(record))
+                        if (row := parse_record(record)) is None:
+                            continue
+                        rows.append(row)
                         held += len(record)
                         if held > 8 * READ_BYTES:
                             yield pa.RecordBatch.from_pylist(rows, schema=schema)
                             rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return ranges.repartition(max(1, count)).mapInArrow(read, RECORD)
+    records = ranges.repartition(max(1, count)).mapInArrow(read, RECORD)
+    return records.withColumns({name: F.regexp_extract(record, PAGE_ID, 1).try_cast("long") for name, record in (
+        ("page_id", "record_id"), ("refers_to", "refers_to_record"))})

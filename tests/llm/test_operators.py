@@ -1,5 +1,6 @@
 """Text operators against brute force on small rows made up for the tests."""
 
+import gzip
 import math
 import os
 import random
@@ -184,6 +185,35 @@ def test_archives_read_back_from_any_split(spark, tmp_path, split):
     assert rows[4]["payload_bytes"] == 0 and rows[2]["url"] == "http://b%0D%0AX:%201"
 
 
+def test_archives_from_elsewhere_are_read(spark, tmp_path):
+    # A made-up archive with the kinds of records that web crawls write.
+    def member(kind, block, *more):
+        head = [f"WARC-Type: {kind}", f"Content-Length: {len(block)}", "WARC-Date: 2020-01-01T00:00:00Z", *more]
+        return gzip.compress(("WARC/1.0\r\n" + "\r\n".join(head)).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+    ids = [f"<urn:uuid:00000000-0000-0000-0000-00000000000{i}>" for i in range(5)]
+    data = b"".join([
+        member("warcinfo", b"software: x\r\n", f"WARC-Record-ID: {ids[0]}"),
+        member("request", b"GET / HTTP/1.1\r\n\r\n", f"WARC-Record-ID: {ids[1]}"),
+        member("response", b"HTTP/1.1 200 OK\r\nX: 1\r\n\r\n<p>body</p>", f"warc-record-id:{ids[2]}", "WARC-Target-URI: http://a/"),
+        member("revisit", b"HTTP/1.1 304 Not Modified\r\n\r\n", f"WARC-Record-ID: {ids[3]}", f"WARC-Refers-To: {ids[2]}",
+               "WARC-Payload-Digest: sha1:ABC"), member("response", b"", f"WARC-Record-ID: {ids[4]}")])
+    (tmp_path / "crawl.warc.gz").write_bytes(data)
+    for split in (60, 1 << 20):
+        rows = {r["record_id"]: r for r in warc.read_archives(spark, [(f"{tmp_path}/crawl.warc.gz", len(data))], split).collect()}
+        assert set(rows) == set(ids[2:]) and all(r["page_id"] is None for r in rows.values())
+        assert bytes(rows[ids[2]]["payload"]) == b"<p>body</p>" and rows[ids[2]]["url"] == "http://a/"
+        assert rows[ids[3]]["refers_to_record"] == ids[2] and rows[ids[3]]["payload_digest"] == "sha1:ABC"
+        assert rows[ids[4]]["payload_bytes"] == 0
+
+
+def test_top_k_in_many_query_blocks(spark):
+    rows = [(i, [RNG.randint(-99, 99) for _ in range(20)]) for i in range(200)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<long>").repartition(3)
+    one, many = (sorted(topk.top_k(frame, F.col("vec_id") < 50, k=3, block=b).collect()) for b in (1000, 7))
+    assert one == many and len(one) == 150
+    assert topk.top_k(frame.limit(0), F.col("vec_id") < 50).count() == 0
+
+
 def test_top_k_equals_brute_force(spark):
     vectors = [(i, [RNG.randint(-99, 99) for _ in range(40)]) for i in range(400)]
     vectors += [(7, vectors[7][1]), (500, None), (501, [1])]
