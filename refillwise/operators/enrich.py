@@ -96,7 +96,7 @@ def enrichment_row_counts(order_lines: DataFrame, articles: DataFrame,
     projections, so no step re-reads more than its own columns.
     """
     total = order_lines.select(F.count(F.lit(1))).scalar()
-    art_keys = F.broadcast(article_side(articles).select("PHARMACODE"))
+    art_keys = broadcast_if_small(article_side(articles).select("PHARMACODE"))
     art = (order_lines.select(F.col("official_pharmacode").cast("long")
                               .alias("official_pharmacode"))
            .join(art_keys, F.col("official_pharmacode") == F.col("PHARMACODE"))
@@ -134,7 +134,7 @@ def dimension_key_check(order_lines: DataFrame, articles: DataFrame,
         per_key = table.groupBy(F.col(key).alias("k")).agg(
             F.count(F.lit(1)).alias("n"))
         stats = per_key.agg(
-            F.sum("n").alias("rows"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
             F.count("k").alias("distinct_keys"),
             F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))),
                        F.lit(0)).alias("null_keys"),

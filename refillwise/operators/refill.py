@@ -108,17 +108,19 @@ def recent_lines(lines: DataFrame, days: int = 240) -> DataFrame:
 
 
 def refill_trend_groups(lines: DataFrame, recent_days: int = 240,
-                        classified: DataFrame | None = None) -> DataFrame:
+                        classified: DataFrame | None = None,
+                        cutoff: Column | None = None) -> DataFrame:
     """Mean refill gap per customer, product and class, overall and recent.
 
     ``refill_trend`` is 1 (Improving) when the recent mean is below the
     overall one, -1 (Declining) when above, else 0 (Stable, also when either
     is null). ``_lines`` is the group's line count. The cutoff is taken from
-    ``classified`` when given (a cheaper plan than the refill lines).
+    ``classified`` when given (a cheaper plan than the refill lines), or is
+    ``cutoff``, which may differ between lines.
     """
     rem = lines.where(is_remaining())
-    cutoff = recent_cutoff(classified if classified is not None else lines,
-                           recent_days)
+    if cutoff is None:
+        cutoff = recent_cutoff(classified if classified is not None else lines, recent_days)
     gap = F.col("days_since_prev")
     groups = rem.groupBy(*GROUP_KEYS).agg(
         F.avg(gap).alias("mean_refill_gap_overall"),

@@ -360,14 +360,15 @@ class RecencyStudy:
         feats = fr.customer_features
         target = cust.recency_target(fr.lines, reference_date).select("cust_no", self.target)
         table = model_table(feats.join(target, "cust_no", "left").join(fr.labels, "cust_no", "left"))
-        table = table.where(F.col(self.target).isNotNull())
         labelled = table.join(splits.split_rows(feats), "cust_no")
         write_splits(labelled, f"{self.out_dir}/splits", "parquet")
         self.table = read_splits(spark, f"{self.out_dir}/splits", labelled.schema, "parquet")
         self.features = feature_columns(self.table, {"split", self.target})
 
     def fit(self) -> FittedTrees:
-        train = boosting.assemble(self.table.where(F.col("split") == "train"), self.features)
+        # Customers without any dated order have no target to learn from.
+        known = self.table.where((F.col("split") == "train") & F.col(self.target).isNotNull())
+        train = boosting.assemble(known, self.features)
         model = boosting.regressor(self.target).fit(train)
         return FittedTrees(self.spark, model, self.features, classification=False)
 
@@ -409,7 +410,7 @@ def recency_model_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     computed from the written file.
     """
     rs, fitted, rounds = recency_fit(spark, data_dir)
-    pred = recency_predictions(rs, fitted, rounds, "test")
+    pred = recency_predictions(rs, fitted, rounds, "test").where(F.col(rs.target).isNotNull())
     pred = pred.withColumns({
         "predicted_active": filters.active_flag(F.col("predicted_days")),
         "actual_active": filters.active_flag(F.col(rs.target)),
