@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from refillwise.functions.text import (clean_company_name, distinct_cleaned,
                                        normalize_baseproduct)
 from refillwise.operators import customers as cust
-from refillwise.operators import filters, refill, therapy, trends, versions
+from refillwise.operators import filters, refill, supply, therapy, trends, versions
 from refillwise.operators.columns import LINE_KEYS, HISTORY_ORDER
 from refillwise.operators.enrich import (classified_lines,
                                          dimension_key_check,
@@ -240,6 +240,16 @@ def therapy_persistence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return therapy.therapy_persistence(therapy_periods_report(spark, data_dir))
 
 
+def refill_due_list_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of medicine left per customer and drug class at the extract date."""
+    return supply.refill_due_list(read_order_lines(spark, data_dir))
+
+
+def medication_timeline_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which drug classes each customer was supplied with at the same time."""
+    return supply.medication_timeline(read_order_lines(spark, data_dir))
+
+
 # --- segments and switching -------------------------------------------------
 
 def product_switch_matrix_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,6 +347,11 @@ def complaint_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.complaint_log(read_order_lines(spark, data_dir))
 
 
+def complaint_outcomes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often customers order again after a complaint, and without one."""
+    return versions.complaint_outcomes(read_order_lines(spark, data_dir))
+
+
 # --- export ingest ----------------------------------------------------------
 
 def ingest_order_extract_report(spark: SparkSession, data_dir: str) -> DataFrame:

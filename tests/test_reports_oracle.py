@@ -40,6 +40,9 @@ REPORTS = {
     "customer_features": reports.customer_features_report,
     "customer_sequences": reports.customer_sequences_report,
     "therapy_periods": reports.therapy_periods_report,
+    "refill_due_list": reports.refill_due_list_report,
+    "medication_timeline": reports.medication_timeline_report,
+    "complaint_outcomes": reports.complaint_outcomes_report,
     "current_order_lines": reports.current_order_lines_report,
     "roc_auc": datasets.roc_auc_report,
     "clean_company_names": reports.company_names_report,

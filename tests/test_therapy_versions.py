@@ -43,7 +43,7 @@ def order_rows(spark):
         "ord_no long, ord_line_no int, t int, mixed_dot double, cust_no long, fault_descr_1 string")
     kinds = {"dte": "date"}
     empty = {f"{f}_{k}": F.lit(None).cast(kinds.get(f[6:], "string"))
-             for k in range(1, versions.FAULT_SLOTS + 1) for f in versions.FAULT_FIELDS
+             for k in range(1, versions.FAULT_SLOTS + 1) for f in versions.FAULT_FAMILIES
              if (f, k) != ("fault_descr", 1)}
     return rows.withColumn("extract_ts", F.timestamp_seconds("t")).withColumns(
         {**empty, "fault_cat_17": F.when(F.col("ord_line_no") == 2, "box")})
