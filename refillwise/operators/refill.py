@@ -147,7 +147,11 @@ def adherence_report(lines: DataFrame) -> DataFrame:
     null. Partial aggregation keeps a large customer from landing whole on
     one task.
     """
-    rem = lines.where(is_remaining())
+    return customer_adherence(lines.where(is_remaining()))
+
+
+def customer_adherence(rem: DataFrame) -> DataFrame:
+    """The adherence report of lines that are all remaining ones."""
     return rem.groupBy("cust_no").agg(
         F.avg("adherence_score").alias("mean_adherence_score"),
         F.sum("early_refill_flag").cast("long").alias("total_early_refills"),

@@ -1,4 +1,4 @@
-"""Streaming jobs: customer activity, segment day totals and export ingest.
+"""Streaming jobs: customer activity, segment day totals, adherence and export ingest.
 
 Sources are file folders (or globs) that new files land in; each job keeps
 its progress in a checkpoint folder, so a stopped job resumes where it left
@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from refillwise.operators.enrich import classify_lines
-from refillwise.operators.refill import (PRODUCT_KEYS, adherence_report, is_remaining,
-                                         product_dot_stats, refill_lines)
 from refillwise.sources.extract import parse_export_lines
-from refillwise.streaming.upsert import read_upserted, upsert_batch, upsert_writer
+from refillwise.streaming.adherence import adherence_updater, current_report
+from refillwise.streaming.upsert import read_upserted, upsert_writer
 
 SEGMENT_DAY = ["product_segment", "transaction_dte"]
 
@@ -111,55 +109,14 @@ def run_export_ingest(spark: SparkSession, source: str, schema: T.StructType,
     return spark.read.parquet(table)
 
 
-def affected_customers(classified: DataFrame, batch_id: int) -> DataFrame:
-    """Customers whose report a batch can change.
-
-    ``classified`` holds all lines received so far with their ``batch_id``.
-    These are the customers with lines in the batch, and the buyers of the
-    products whose median therapy days the batch moved: every ratio against
-    such a product changes. Medians that stay cause no work.
-    """
-    remaining = classified.where(is_remaining())
-    before = F.median(F.when(F.col("batch_id") < batch_id, F.col("mixed_dot")))
-    in_batch = F.col("batch_id") == batch_id
-    moved = (remaining.groupBy(*PRODUCT_KEYS)
-             .agg(before.alias("before"), F.median("mixed_dot").alias("after"))
-             .where(~F.col("before").eqNullSafe(F.col("after"))))
-    buyers = remaining.join(moved, PRODUCT_KEYS, "left_semi")
-    return classified.where(in_batch).select("cust_no").union(buyers.select("cust_no")).distinct()
-
-
-def refill_adherence_updater(articles: DataFrame, molecules: DataFrame,
-                             lines_path: str, report_path: str):
-    """foreachBatch step that keeps the adherence report current.
-
-    Each batch of raw order lines is stored under its batch id (a replayed
-    batch overwrites its own folder). The report is then recomputed for the
-    affected customers only, from their whole histories, because a late line
-    can change earlier gaps. Medians are taken over all stored lines.
-    """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(lines_path))
-        received = batch.sparkSession.read.parquet(lines_path).where(F.col("batch_id") <= batch_id)
-        classified = classify_lines(received, articles, molecules)
-        mine = classified.join(affected_customers(classified, batch_id), "cust_no", "left_semi")
-        lines = refill_lines(mine, stats=product_dot_stats(classified))
-        upsert_batch(adherence_report(lines), report_path, batch_id)
-
-    return process
-
-
 def run_refill_adherence(spark: SparkSession, source: str, schema: T.StructType,
                          articles: DataFrame, molecules: DataFrame, out_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream order lines into the tables behind the adherence report."""
     lines = file_stream(spark, source, schema, max_files_per_trigger)
-    report = f"{out_dir}/adherence_report"
     query = (lines.writeStream
-             .foreachBatch(refill_adherence_updater(articles, molecules,
-                                                    f"{out_dir}/received_lines", report))
+             .foreachBatch(adherence_updater(articles, molecules, out_dir))
              .option("checkpointLocation", f"{out_dir}/_checkpoint_adherence")
              .trigger(availableNow=True).start())
     run(query)
-    return read_upserted(spark, report, ["cust_no"])
+    return current_report(spark, out_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from refillwise.operators.refill import adherence_report
 from refillwise.plans.frames import RefillFrames
-from refillwise.streaming import jobs, upsert
+from refillwise.streaming import adherence, jobs, upsert
 from tests import golden
 
 
@@ -102,10 +102,35 @@ def test_upsert_replaces_rows_with_null_keys_and_takes_replays(spark):
     assert sorted(rows, key=str) == [(5, 2), (6, 1), (None, None)]
 
 
-def test_batches_that_move_no_median_recompute_only_their_customers(spark):
-    schema = "cust_no long, pharm_no long, product_atc string, mixed_dot double, batch_id int"
-    lines = [(1, 7, "A", 30.0, 0), (2, 7, "A", 30.0, 0), (3, 8, "B", 10.0, 0)]
-    same = spark.createDataFrame([*lines, (4, 7, "A", 30.0, 1)], schema)
-    moved = spark.createDataFrame([*lines, (4, 8, "B", 30.0, 1)], schema)
-    assert {r[0] for r in jobs.affected_customers(same, 1).collect()} == {4}
-    assert {r[0] for r in jobs.affected_customers(moved, 1).collect()} == {3, 4}
+def test_moved_medians_reach_customers_without_new_lines(spark):
+    lines, articles, molecules = golden.frames(spark)
+    out = tempfile.mkdtemp(prefix="adherence-")
+    process = adherence.adherence_updater(articles, molecules, out)
+    known = RefillFrames(lines, articles, molecules).lines.where("pharm_no is not null")
+    buyer = known.where("refill_ratio is not null").first()
+    first = lines.where(F.col("cust_no") == buyer["cust_no"])
+    # Made-up copies of the lines for another customer, with other therapy days.
+    other = first.withColumns({"cust_no": F.lit(-1).cast("long"), "mixed_dot": F.col("mixed_dot") * 3})
+    process(first, 0)
+    # The second batch is taken twice, as after a stop before it was recorded.
+    for batch_id in (1, 1):
+        process(other, batch_id)
+    gaps = spark.read.parquet(f"{out}/gaps")
+    assert [r[0] for r in gaps.where("batch_id = 1").select("cust_no").distinct().collect()] == [-1]
+    want = adherence_report(RefillFrames(first.unionAll(other), articles, molecules).lines)
+    before = adherence_report(RefillFrames(first, articles, molecules).lines)
+    got = {r["cust_no"]: r for r in adherence.current_report(spark, out).collect()}
+    assert got == {r["cust_no"]: r for r in want.collect()}
+    assert got[buyer["cust_no"]] != before.first()
+
+
+def test_batches_without_classified_lines_change_nothing(spark):
+    lines, articles, molecules = golden.frames(spark)
+    out = tempfile.mkdtemp(prefix="adherence-")
+    process = adherence.adherence_updater(articles, molecules, out)
+    process(lines.limit(0), 0)
+    assert adherence.current_report(spark, out).count() == 0
+    process(lines, 1)
+    process(lines.limit(0), 2)
+    want = adherence_report(RefillFrames(lines, articles, molecules).lines)
+    assert adherence.current_report(spark, out).count() == want.count()
