@@ -72,14 +72,21 @@ def class_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "split", F.col("active_flag").cast("int"), "customers")
 
 
+def stored_features(fr: RefillFrames) -> DataFrame:
+    """Customer features, written for jobs that fit on them and then apply the fit."""
+    feats = fr.customer_features
+    path = work_dir(feats.sparkSession, "customer-features")
+    feats.write.parquet(path)
+    return feats.sparkSession.read.parquet(path)
+
+
 def standardize_features_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Read twice (fit, then apply): cache the customer-grain table.
-    feats = RefillFrames.load(spark, data_dir).customer_features.persist()
+    feats = stored_features(RefillFrames.load(spark, data_dir))
     return scaling.standardized_long(feats, scaling.numeric_features(feats))
 
 
 def standardized_wide(fr: RefillFrames) -> tuple[DataFrame, list[str]]:
-    feats = fr.customer_features.persist()
+    feats = stored_features(fr)
     cols = scaling.numeric_features(feats)
     z = scaling.standardize(
         feats.select("cust_no", *[F.col(c).cast("double") for c in cols]), cols)
@@ -88,7 +95,6 @@ def standardized_wide(fr: RefillFrames) -> tuple[DataFrame, list[str]]:
 
 def pca_projection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     z, cols = standardized_wide(RefillFrames.load(spark, data_dir))
-    z = z.persist()
     return scaling.projection_long(z, scaling.fit_pca(z, cols))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from refillwise.operators import customers as cust
 from refillwise.operators import refill, trends
 from refillwise.operators.enrich import classify_lines
+from refillwise.session import work_dir
 from refillwise.sources.tables import (read_articles, read_molecules,
                                        read_order_lines)
 
@@ -35,18 +36,19 @@ class RefillFrames:
                    read_molecules(spark, data_dir), **kwargs)
 
     def materialized(self, drop: list[str] | tuple = ()) -> "RefillFrames":
-        """A copy whose refill lines are written once to the checkpoint folder.
+        """A copy whose refill lines are written once to the shared working folder.
 
-        For jobs that read the featured lines many times (trend groups,
-        reports, customer aggregates and the lines themselves): the history
-        windows run once, later readers scan the written table, and its
-        lineage is cut. ``drop`` removes columns before writing.
+        For jobs that read the featured lines more than once (trend groups,
+        reports, customer aggregates and the lines themselves): histories are
+        worked out once, and each later reader scans its own columns only.
+        ``drop`` leaves columns out.
         """
         out = RefillFrames(self.order_lines, self.articles, self.molecules,
                            self.recent_days)
-        lines = self.lines.drop(*drop).checkpoint(eager=True)
-        out.__dict__["lines"] = lines
-        out.__dict__["classified"] = lines
+        spark = self.order_lines.sparkSession
+        path = work_dir(spark, "refill-lines")
+        self.lines.drop(*drop).write.parquet(path)
+        out.__dict__["lines"] = out.__dict__["classified"] = spark.read.parquet(path)
         return out
 
     @cached_property
