@@ -4,19 +4,21 @@ Texts are compared by their windows of ``window`` consecutive words. A word is
 removed if it lies in a window whose words also start earlier: in a document
 with a smaller id, or further up in its own.
 
-1. Most windows occur once. Each window has one anchor, the word group of the
-   smallest hash inside it, so equal windows have equal anchors. Only windows
-   whose anchor occurs twice go on.
-2. Runs of such windows are cut where a window's hash says so, hence at the
-   same places in every copy. Each piece becomes one row and is compared as a
-   whole, also where other texts branch off inside it. All copies but the first
-   are repeats.
-3. The first copies and the pieces that occur once, at the ends of repeated
-   spans, are read again and compared window by window.
+The repeated text is found as a compacted De Bruijn graph:
+
+1. Each window has one anchor, the word group of the smallest hash inside it,
+   so equal windows have equal anchors. Consecutive windows with one anchor
+   form an edge; its neighbours in the text are the edges before and after.
+2. Edges whose anchor occurs once are dropped. If all edges of an anchor hold
+   the same windows and have the same neighbour on one side, the graph does not
+   branch there. Edges joined in this way become one path, which every text
+   that enters it holds whole, so paths are compared as single rows.
+3. Edges at branching places, the ends of repeated spans, are read again and
+   compared window by window.
 
 The source of every repeat is its earliest coordinate (document, word), and
-two independent hashes have to agree on it. Frequent pieces are combined
-before each shuffle.
+two independent hashes have to agree on it. Frequent edges, paths and windows
+are combined before each shuffle.
 
 Defined results: a null text has no words. Rows without an id keep their words
 and are no source. Repeated rows have the same coordinates, so none of them is
@@ -30,16 +32,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refillwise.llm.common import stored
-from refillwise.llm.hashing import STEPS, group_hashes, word_bounds, word_hashes
+from refillwise.llm.hashing import STEPS, group_hashes, mix, word_bounds, word_hashes
 
 GROUP = 6
 BATCH_ROWS = 100_000
-CUT = np.uint64(15)
 PLACE = np.uint64((1 << 32) - 1)
 
 
@@ -88,38 +88,45 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
                        *batch.columns[2:])
 
 
-def _anchor_rows(window: int):
+def edges(text: str, window: int) -> tuple[np.ndarray, ...]:
+    """The runs of windows with one anchor: anchor, links to both neighbours, start and size.
+
+    A link hashes all windows of the run together with the neighbour's anchor,
+    or with 0 at the end of the text.
+    """
+    words = word_hashes(text)
+    groups, at = anchors(words[0], window)
+    starts = np.flatnonzero(np.diff(at, prepend=-1) > 0)
+    anchor = groups[at[starts]]
+    held = np.add.reduceat(group_hashes(words[1], window, STEPS[1]), starts) if len(starts) else anchor
+    around = mix(np.pad(anchor, 1))
+    before, after = mix(held ^ around[:-2]), mix(held ^ around[2:])
+    return (*(x.view(np.int64) for x in (anchor, before, after)), starts.astype(np.int32),
+            np.diff(starts, append=len(at)).astype(np.int32))
+
+
+def _edge_rows(window: int):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for doc, version, text in _rows(batches):
-            groups, at = anchors(word_hashes(text.as_py(), steps=STEPS[:1])[0], window)
-            at = at[np.diff(at, prepend=-1) > 0]
-            yield doc, version, groups[at].view(np.int64), at.astype(np.int32)
+            yield doc, version, *edges(text.as_py(), window)
 
-    return lambda batches: joined(found(batches), ["anchor", "at"])
+    return lambda batches: joined(found(batches), ["anchor", "before", "after", "start", "size"])
 
 
-def _piece_rows(window: int):
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for doc, version, text, repeated in _rows(batches):
-            words = word_hashes(text.as_py())
-            at = anchors(words[0], window)[1]
-            known = np.zeros(len(words[0]), dtype=bool)
-            known[np.asarray(repeated.values)] = True
-            live = known[at]
-            keys = np.column_stack([group_hashes(w, window, step) for w, step in zip(words, STEPS)])
-            cut = live & ((keys[:, 0] & CUT) == 0)
-            cut[1:] |= live[1:] != live[:-1]
-            cut[:1] = True
-            starts = np.flatnonzero(cut)
-            ends = np.append(starts[1:], len(live))
-            starts, ends = starts[live[starts]], ends[live[starts]]
-            digests = np.frombuffer(b"".join(
-                [xxhash.xxh3_128_digest(keys[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]),
-                dtype=np.int64).reshape(-1, 2)
-            yield (doc, version, digests[:, 0], digests[:, 1], starts.astype(np.int32),
-                   (ends - starts).astype(np.int32))
-
-    return lambda batches: joined(found(batches), ["first", "second", "start", "size"])
+def _path_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the repeated edges of each text to paths without branches."""
+    def found() -> Iterator[tuple]:
+        for doc, version, repeated in _rows(batches):
+            columns = [np.asarray(repeated.values.field(i)) for i in range(5)]
+            order = np.argsort(columns[0])
+            start, size, anchor, one_before, one_after = (c[order] for c in columns)
+            goes_on = (start[:-1] + size[:-1] == start[1:]) & one_after[:-1] & one_before[1:]
+            heads = np.flatnonzero(np.concatenate([[True], ~goes_on]))
+            yield (doc, version, anchor[heads],
+                   np.add.reduceat(mix(anchor.view(np.uint64)), heads).view(np.int64), start[heads],
+                   np.add.reduceat(size, heads, dtype=np.int32), ~(one_before | one_after)[heads])
+
+    return joined(found(), ["first", "second", "start", "size", "branches"])
 
 
 def _window_rows(window: int):
@@ -142,26 +149,23 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     texts = docs.where(F.col("doc").isNotNull() & F.col("text").isNotNull()) \
         .select("doc", "version", "text")
-    found = stored(texts.mapInArrow(_anchor_rows(window), "doc long, version long, anchor long, at int"),
-                   "anchors")
-    repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    live = found.join(repeated, "anchor").groupBy("doc", "version").agg(
-        F.collect_set("at").alias("repeated"))
-    pieces = stored(texts.join(live, ["doc", "version"])
-                    .select("doc", "version", "text", "repeated")
-                    .mapInArrow(_piece_rows(window),
-                                "doc long, version long, first long, second long, start int, size int"),
-                    "pieces")
+    found = stored(texts.mapInArrow(_edge_rows(window), "doc long, version long, anchor long, before long, "
+                                                        "after long, start int, size int"), "edges")
+    repeated = stored(found.groupBy("anchor").agg(
+        F.count("*").alias("n"), (F.min("before") == F.max("before")).alias("one_before"),
+        (F.min("after") == F.max("after")).alias("one_after")).where("n > 1").drop("n"), "repeated-edges")
+    live = found.drop("before", "after").join(repeated, "anchor").groupBy("doc", "version").agg(
+        F.collect_set(F.struct("start", "size", "anchor", "one_before", "one_after")).alias("edges"))
+    paths = stored(live.mapInArrow(_path_rows, "doc long, version long, first long, second long, "
+                                               "start int, size int, branches boolean"), "paths")
 
     key, place = ["first", "second"], F.struct("doc", "start")
-    sources = (pieces.groupBy(*key).agg(F.min(place).alias("source"), F.count("*").alias("n"))
+    whole = paths.where("not branches")
+    sources = (whole.groupBy(*key).agg(F.min(place).alias("source"), F.count("*").alias("n"))
                .where("n > 1").drop("n"))
-    known = stored(pieces.join(sources, key, "left").select(
-        "doc", "version", "start", "size",
-        F.coalesce(F.col("source") < place, F.lit(False)).alias("is_copy")), "known-pieces")
-    copies = known.where("is_copy").drop("is_copy")
+    copies = whole.join(sources, key).where(F.col("source") < place).select("doc", "version", "start", "size")
 
-    others = known.where("not is_copy").groupBy("doc", "version").agg(
+    others = paths.where("branches").groupBy("doc", "version").agg(
         F.collect_set(F.struct("start", "size")).alias("pieces"))
     windows = stored(texts.join(others, ["doc", "version"]).select("doc", "version", "text", "pieces")
                      .mapInArrow(_window_rows(window),

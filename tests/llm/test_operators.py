@@ -75,6 +75,24 @@ def test_repeated_spans_equal_brute_force(docs):
     assert got[7] >= 40 and got[8] >= 80
 
 
+@pytest.mark.parametrize("window", [4, 9, 20])
+def test_branching_and_periodic_repeats_equal_brute_force(spark, window):
+    rng = random.Random(window)
+    shared = [[rng.choice("abcdefgh") for _ in range(rng.randint(5, 70))] for _ in range(12)]
+    texts = [[w for _ in range(rng.randint(1, 6)) for w in rng.choice(shared)[rng.randint(0, 9):]]
+             for _ in range(60)] + [["x"] * 50, ["x"] * 70, ["x", "y"] * 40, ["y", "x"] * 30, shared[0]]
+    earlier, want = set(), {}
+    for i, words in enumerate(texts):
+        gone = set()
+        for a in range(len(words) - window + 1):
+            key = tuple(words[a:a + window])
+            gone |= set(range(a, a + window)) if key in earlier else set()
+            earlier.add(key)
+        want[i] = " ".join(w for p, w in enumerate(words) if p not in gone)
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in substrings.drop_repeated_spans(docs, window).collect()} == want
+
+
 def test_contamination_counts_words_inside_passages(spark, docs):
     items = spark.createDataFrame([(1, PASSAGE.upper()), (2, "three words"), (3, ""), (None, "w1"),
                                    (4, None), (2, "three words")], "item_id long, text string")
