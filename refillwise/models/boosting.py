@@ -8,6 +8,8 @@ are rejected rather than silently ignored.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
@@ -77,6 +79,12 @@ class FittedTrees:
                                            work_dir(self.spark, "model"), scale)
         return self._ensemble
 
+    def first_trees(self, n: int) -> FittedTrees:
+        """The model after ``n`` rounds of boosting."""
+        whole = self.ensemble
+        return FittedTrees(self.spark, None, self.features, self.classification,
+                           replace(whole, trees=whole.trees[:n], weights=whole.weights[:n]))
+
     def margins_frame(self, df: DataFrame, keys: list[str],
                       cumulative: bool = False) -> DataFrame:
         """Per-row margin (log-odds for classifiers), or one per round."""

@@ -236,13 +236,16 @@ def customer_behaviour_profile(filled: DataFrame, classified: DataFrame) -> Data
 def customer_sequences(lines: DataFrame) -> DataFrame:
     """Per customer, aligned lists of its remaining lines in history order.
 
-    The lists are sorted by history position, which is unique per customer,
-    so the order does not depend on how rows arrive at the aggregate.
+    Lines are sorted within each customer's day, and the days are then put in
+    order and joined, so no task sorts a whole history. History positions are
+    unique per customer, so the order does not depend on how rows arrive.
     """
-    rem = lines.where(is_remaining())
-    seq = rem.groupBy("cust_no").agg(F.sort_array(F.collect_list(F.struct(
-        "history_pos", "transaction_dte", "product_atc", "mixed_dot",
-        "days_since_prev", "adherence_score"))).alias("_s"))
+    days = lines.where(is_remaining()).groupBy("cust_no", "transaction_dte").agg(
+        F.min("history_pos").alias("first"),
+        F.sort_array(F.collect_list(F.struct("history_pos", "transaction_dte", "product_atc", "mixed_dot",
+                                             "days_since_prev", "adherence_score"))).alias("day"))
+    seq = days.groupBy("cust_no").agg(
+        F.flatten(F.sort_array(F.collect_list(F.struct("first", "day"))).getField("day")).alias("_s"))
     return seq.select(
         "cust_no",
         F.col("_s.transaction_dte").alias("dates"),

@@ -204,12 +204,18 @@ def save_trials(st: ActivityStudy, trials: DataFrame, name: str) -> DataFrame:
     return st.spark.read.parquet(path)
 
 
-def save_best(st: ActivityStudy, trials: DataFrame, name: str) -> FittedTrees:
-    """Refit the winning trial on the train customers and save its trees."""
-    sample = binned.Sample.draw(st.rows("train").withColumn("fold", F.lit(0)), st.features, st.label)
+def save_best(st: ActivityStudy, trials: DataFrame, name: str, train: DataFrame | None = None,
+              features: list[str] | None = None) -> FittedTrees:
+    """Refit the winning trial on the train customers and save its trees.
+
+    ``train`` and ``features`` replace those of the study.
+    """
+    train = st.rows("train") if train is None else train
+    features = features or st.features
+    sample = binned.Sample.draw(train.withColumn("fold", F.lit(0)), features, st.label)
     ensemble, = binned.fit_each(st.spark, sample, [(tuning.best_settings(trials), None)])
-    binned.save_ensemble(st.spark, ensemble, st.features, f"{st.out_dir}/{name}-{uuid.uuid4().hex[:12]}")
-    return FittedTrees(st.spark, None, st.features, ensemble=ensemble)
+    binned.save_ensemble(st.spark, ensemble, features, f"{st.out_dir}/{name}-{uuid.uuid4().hex[:12]}")
+    return FittedTrees(st.spark, None, features, ensemble=ensemble)
 
 
 def tune_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,31 +314,38 @@ def best_round(values: dict[int, float], patience: int = 10, higher: bool = True
     return best_r or max(values)
 
 
-def train_on_components(st: ActivityStudy, n_components: int = 7,
-                        patience: int = 10) -> tuple[DataFrame, int]:
-    """Classifier on the leading principal components of the train split.
+def component_table(st: ActivityStudy, n_components: int = 7) -> tuple[DataFrame, list[str]]:
+    """All customers' leading principal components, written and read back, and their names.
 
-    The scaler and the components are fitted on train customers only; the
-    number of trees is chosen by validation AUC with early stopping.
+    The scaler and the components are fitted on train customers only.
     """
-    train_rows = st.table.where(F.col("split") == "train")
-    stats = scaling.fit_standardizer(train_rows, st.features)
+    stats = scaling.fit_standardizer(st.rows("train"), st.features)
     z = scaling.standardize(st.table, st.features, stats)
     pca = scaling.fit_pca(z.where(F.col("split") == "train"), st.features)
     k = min(n_components, len(st.features))
-    projected = scaling.project(z, pca, ["cust_no", "split", st.label], k).persist()
-    pcs = [f"PC{j + 1}" for j in range(k)]
+    projected = scaling.project(z, pca, ["cust_no", "split", st.label], k)
+    path = f"{st.out_dir}/components-{uuid.uuid4().hex[:12]}"
+    write_splits(projected, path, "parquet")
+    return read_splits(st.spark, path, projected.schema, "parquet"), [f"PC{j + 1}" for j in range(k)]
+
+
+def train_on_components(st: ActivityStudy, n_components: int = 7,
+                        patience: int = 10) -> tuple[DataFrame, int]:
+    """Classifier on the leading principal components of the train split.
+
+    The number of trees is chosen by validation AUC with early stopping.
+    """
+    projected, pcs = component_table(st, n_components)
     train = boosting.assemble(projected.where(F.col("split") == "train"), pcs)
-    model = boosting.classifier(st.label).fit(train)
-    fitted = FittedTrees(st.spark, model, pcs)
+    fitted = FittedTrees(st.spark, boosting.classifier(st.label).fit(train), pcs)
     val = projected.where(F.col("split") == "validation")
     m = fitted.margins_frame(val, ["cust_no", st.label], cumulative=True)
     auc = metrics.roc_auc(m.withColumn("_y", F.col(st.label).cast("int")), "_y",
                           "margin", ["round"]).collect()
     rounds = best_round({r["round"]: r["auc"] for r in auc}, patience)
-    scored = fitted.margins_frame(projected.where(F.col("split").isin("validation", "test")),
-                                  ["cust_no", "split", st.label], cumulative=True)
-    scored = scored.where(F.col("round") == rounds).select(
+    scored = fitted.first_trees(rounds).margins_frame(
+        projected.where(F.col("split").isin("validation", "test")), ["cust_no", "split", st.label])
+    scored = scored.select(
         "cust_no", "split", F.col(st.label).cast("int").alias(st.label),
         (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))).alias("probability_reorder"),
         F.lit(rounds).alias("trees"))
@@ -346,6 +359,41 @@ def train_on_components_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "cust_no", "active_flag", F.col("probability_reorder").alias("probability"))
 
 
+def component_model_selection(st: ActivityStudy, n_components: int = 7, grid: list[dict] | None = None,
+                              fold_grid: dict | None = None) -> DataFrame:
+    """Choose a classifier on principal components, then score and explain test customers.
+
+    The winner of the hold-out grid and that of the cross-validated grid meet
+    on the validation customers; the better one is refitted. Returns each test
+    customer's probability and flag with the component that moved it most and
+    that component's contribution to the log-odds. The splits, all trials, the
+    chosen trees and the ranking of components are kept in the study's folder.
+    """
+    table, pcs = component_table(st, n_components)
+    train, validation, test = (table.where(F.col("split") == s) for s in ("train", "validation", "test"))
+    held_out = save_trials(st, tuning.tune_holdout(st.spark, train, validation, pcs, st.label, grid),
+                           "component_trials_grid")
+    folds = save_trials(st, tuning.tune_cv(st.spark, train, pcs, st.label, fold_grid), "component_trials_cv")
+    finalists = [tuning.best_settings(held_out), tuning.best_settings(folds)]
+    final = save_trials(st, tuning.tune_holdout(st.spark, train, validation, pcs, st.label, finalists),
+                        "component_finalists")
+    fitted = save_best(st, final, "best_on_components", train, pcs)
+    path = f"{st.out_dir}/component_shap-{uuid.uuid4().hex[:12]}"
+    fitted.shap_frame(test).write.parquet(path)
+    values = st.spark.read.parquet(path)
+    shap_summary(values).write.parquet(f"{path}-summary")
+    strongest = F.max_by(F.struct("feature", "shap_value"), F.struct(F.abs("shap_value"), "feature"))
+    explained = values.groupBy("cust_no").agg(F.max("margin").alias("margin"), strongest.alias("top"))
+    scored = test.join(explained, "cust_no").withColumn("probability_reorder", 1 / (1 + F.exp(-F.col("margin"))))
+    return flags(scored).select("cust_no", F.col(st.label).cast("int").alias(st.label), "probability_reorder",
+                                "flag_reorder", F.col("top.feature").alias("component"),
+                                F.col("top.shap_value").alias("contribution"))
+
+
+def component_model_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return component_model_selection(study(spark, data_dir))
+
+
 # --- recency regression ---------------------------------------------------------
 
 class RecencyStudy:
@@ -393,8 +441,7 @@ def recency_fit(spark: SparkSession, data_dir: str, patience: int = 10):
 def recency_predictions(rs: RecencyStudy, fitted: FittedTrees, rounds: int,
                         split: str) -> DataFrame:
     rows = rs.table.where(F.col("split") == split)
-    m = fitted.margins_frame(rows, ["cust_no", rs.target], cumulative=True)
-    return m.where(F.col("round") == rounds).select(
+    return fitted.first_trees(rounds).margins_frame(rows, ["cust_no", rs.target]).select(
         "cust_no", rs.target, F.col("margin").alias("predicted_days"))
 
 
