@@ -4,14 +4,15 @@ Training gives word stems (the first 4 to 9 characters, so that inflected and
 compound forms count together) their log-odds between toxic and clean texts,
 under a Dirichlet prior from the pooled counts. Stems are counted by the
 different words before them, so that copies of one text count once. Stems
-that toxic texts clearly prefer score above zero; every other word lowers the
-running total by a small constant.
+that toxic texts clearly prefer score above zero. All other words share one
+score, the log-odds of being any of them, which is below zero.
 
 Scoring reads each whole text once. A linear-time scan (Ruzzo and Tompa)
 finds all maximal-scoring segments. Extreme-value theory expects about
 ``n * exp(-s)`` segments of score ``s`` or more in a clean text of ``n``
-words, because the scores are log-likelihood ratios; a passage is significant
-when fewer than one is expected. Its surplus over that level and the density
+words if ``exp(score)`` is 1 on average over the words of clean texts. The
+score of the other words is fitted on clean labelled texts so that it is. A
+passage is significant when fewer than one is expected. Its surplus over that level and the density
 of toxic stems are then calibrated to a probability on the labelled texts.
 
 Defined results: a null or empty text has no passages and scores like any
@@ -33,7 +34,8 @@ from refillwise.llm.labels import MAX_LABELLED, fit_logistic, labelled_texts, lo
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SHORTEST, LONGEST = 4, 9
-PLAIN = -0.25
+# Scores that the words outside the listed stems may get.
+LOWEST, HIGHEST = -2.0, -0.001
 MIN_Z = 3.5
 CACHED_WORDS = 150_000
 RESULT = "struct<score:double,passages:array<struct<first:int,last:int,score:double>>>"
@@ -61,7 +63,7 @@ class StemScores(dict):
 
 
 def maximal_segments(scored: list[tuple[int, float]],
-                     plain: float = PLAIN) -> list[tuple[int, int, float]]:
+                     plain: float) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments, as (first, last, score), in linear time.
 
     ``scored`` lists the positions and scores of the words that score above
@@ -88,11 +90,11 @@ def maximal_segments(scored: list[tuple[int, float]],
     return [(first, last, end - before) for first, last, before, end, _ in found]
 
 
-def describe(text: str, scores: StemScores) -> tuple[list[float], list[tuple[int, int, float]]]:
+def describe(text: str, scores: StemScores, plain: float) -> tuple[list[float], list[tuple[int, int, float]]]:
     """The features of a text and its significant passages."""
     words = WORD.findall(text.lower())
     scored = [(i, s) for i, s in enumerate(map(scores.__getitem__, words)) if s]
-    segments = maximal_segments(scored)
+    segments = maximal_segments(scored, plain)
     level = float(np.log(len(words) + 1))
     passages = [s for s in segments if s[2] >= level]
     best = max((s for _, _, s in segments), default=0.0)
@@ -128,22 +130,36 @@ def stem_scores(texts: DataFrame, min_z: float = MIN_Z) -> dict[str, float]:
     return {r["stem"]: r["odds"] for r in rows}
 
 
-def _features(stems: dict[str, float]):
-    scores = StemScores(stems)
+def _per_text(measure, *args):
+    """A column function that gives a list of numbers for each text."""
+    def measured(texts: pa.Array) -> pa.Array:
+        return pa.array([measure(t.as_py() or "", *args) for t in texts], type=pa.list_(pa.float64()))
 
-    def features(texts: pa.Array) -> pa.Array:
-        return pa.array([describe(t.as_py() or "", scores)[0] for t in texts],
-                        type=pa.list_(pa.float64()))
+    measured.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(measured, "array<double>")
 
-    features.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(features, "array<double>")
+
+def _weights(text: str, scores: StemScores) -> list[float]:
+    """The number of words, that of words with a listed stem, and the sum of their exp(score)."""
+    words = WORD.findall(text.lower())
+    listed = [s for s in map(scores.__getitem__, words) if s]
+    return [len(words), len(listed), float(np.exp(listed).sum())]
+
+
+def other_words_score(texts: DataFrame, scores: StemScores) -> float:
+    """The score of all other words that makes the mean exp(score) of clean words 1."""
+    clean = texts.where("label = 0").select(_per_text(_weights, scores)("text").alias("w"))
+    words, listed, weight = (x or 0.0 for x in clean.agg(*(F.sum(F.get("w", F.lit(i))) for i in range(3))).first())
+    if words <= listed:
+        return LOWEST
+    return float(np.clip(np.log(max(words - weight, 1e-9) / (words - listed)), LOWEST, HIGHEST))
 
 
 class ToxicityModel:
-    """Stem scores and the calibration of a text's features."""
+    """Stem scores, the score of all other words, and the calibration of a text's features."""
 
-    def __init__(self, stems: dict[str, float], weights: np.ndarray):
-        self.stems, self.weights = stems, weights
+    def __init__(self, stems: dict[str, float], plain: float, weights: np.ndarray):
+        self.stems, self.plain, self.weights = stems, plain, weights
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, usable: Column | None = None,
@@ -153,18 +169,21 @@ class ToxicityModel:
         texts = labelled_texts(docs, labels, label, F.lit(True) if usable is None else usable,
                                max_rows, doc_id, text)
         stems = stem_scores(texts)
-        rows = texts.select("label", _features(stems)("text").alias("x")).collect()
+        scores = StemScores(stems)
+        plain = other_words_score(texts, scores)
+        features = _per_text(lambda text: describe(text, scores, plain)[0])
+        rows = texts.select("label", features("text").alias("x")).collect()
         x = np.array([r["x"] for r in rows], dtype=float).reshape(len(rows), 3)
-        return cls(stems, fit_logistic(x, np.array([r["label"] for r in rows], dtype=float)))
+        return cls(stems, plain, fit_logistic(x, np.array([r["label"] for r in rows], dtype=float)))
 
     def score(self, text: Column | str) -> Column:
         """``score`` (0 to 1) and ``passages`` (first and last word, score)."""
-        scores, weights = StemScores(self.stems), self.weights
+        scores, plain, weights = StemScores(self.stems), self.plain, self.weights
 
         def score_texts(texts: pa.Array) -> pa.Array:
             out = []
             for value in texts:
-                x, passages = describe(value.as_py() or "", scores)
+                x, passages = describe(value.as_py() or "", scores, plain)
                 out.append({"score": float(logistic(np.array([x]), weights)[0]), "passages": [
                     {"first": a, "last": b, "score": s} for a, b, s in passages]})
             return pa.array(out, type=pa.struct([

@@ -75,6 +75,15 @@ def test_repeated_spans_equal_brute_force(docs):
     assert got[7] >= 40 and got[8] >= 80
 
 
+def test_other_words_balance_the_listed_stems_in_clean_texts(spark):
+    stems = toxicity.StemScores({"nasty": 2.0, "vile": 1.0})
+    texts = spark.createDataFrame([(0, "a b c d e f g h nastyness one two"), (0, "Vile " + "word " * 28), (0, ""),
+                                   (1, "nasty nasty nasty")], "label int, text string")
+    other = toxicity.other_words_score(texts, stems)
+    assert other < 0 and math.isclose(math.exp(2) + math.exp(1) + 38 * math.exp(other), 40)
+    assert toxicity.other_words_score(texts.where("label = 1"), stems) == toxicity.LOWEST
+
+
 @pytest.mark.parametrize("window", [4, 9, 20])
 def test_branching_and_periodic_repeats_equal_brute_force(spark, window):
     rng = random.Random(window)
@@ -143,8 +152,8 @@ def test_empty_tables_give_empty_results(spark, docs):
 
 
 def test_maximal_segments_join_close_words_and_part_distant_ones():
-    assert toxicity.maximal_segments([(0, 2.0), (3, 2.0), (50, 2.0)]) == [(0, 3, 3.5), (50, 50, 2.0)]
-    assert toxicity.maximal_segments([]) == []
+    assert toxicity.maximal_segments([(0, 2.0), (3, 2.0), (50, 2.0)], -0.25) == [(0, 3, 3.5), (50, 50, 2.0)]
+    assert toxicity.maximal_segments([], -0.25) == []
 
 
 @pytest.mark.parametrize("label,fit,score", [
