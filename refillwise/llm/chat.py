@@ -34,6 +34,12 @@ from pyspark.sql import functions as F
 from refillwise.llm import bpe
 
 MAX_TOKENS = 32_768
+# Equal conversations add no tokens, so a pack is also full with this many of them.
+MAX_CONVERSATIONS = 4096
+# Packs to a file: Spark decodes up to 4096 rows of a file at once, whatever their length.
+FILE_PACKS = 64
+# Formatted text that a task holds before it hands it on.
+READ_CHARS = 4_000_000
 MARKS = {"\\": "\\\\", "###": "\\h", "</turn>": "\\t", "\n": "\\n"}
 UNMARK = {code: mark for mark, code in MARKS.items()}
 TURN = re.compile(r"### ([^\n]*)\n(.*?)</turn>\n", re.DOTALL)
@@ -150,7 +156,8 @@ def pack_conversations(rows: DataFrame, vocabulary: str | None = None,
             for key, turns in zip(batch.column("conv_id"), batch.column("turns")):
                 turns = [(t["role"], t["text"]) for t in turns.as_py()]
                 new = code(turns[current.shared(turns):])
-                if current.size and current.size + sum(len(t) for t, _ in new) > max_tokens:
+                if current.size and (current.size + sum(len(t) for t, _ in new) > max_tokens
+                                     or len(current.conversations) == MAX_CONVERSATIONS):
                     yield current.batch()
                     current = Pack()
                     new = code(turns)
@@ -171,7 +178,7 @@ def read_packs(packs: DataFrame, vocabulary: str | None = None) -> DataFrame:
             for row in range(batch.num_rows):
                 tokens, loss = (np.array(batch.column(c)[row].values) for c in ("tokens", "loss"))
                 nodes = batch.column("nodes")[row].as_py()
-                out = []
+                out, chars = [], 0
                 for conversation in batch.column("conversations")[row].as_py():
                     node = nodes[conversation["node"]]
                     at = np.concatenate([np.arange(s["start"], s["stop"])
@@ -182,9 +189,10 @@ def read_packs(packs: DataFrame, vocabulary: str | None = None) -> DataFrame:
                         "turns": [{"role": unescape(a), "text": unescape(b)}
                                   for a, b in TURN.findall(formatted)],
                         "loss_text": unescape(pairs.decode(tokens[at][loss[at]]))})
-                    if len(out) == 256:
+                    chars += len(formatted)
+                    if len(out) == 256 or chars >= READ_CHARS:
                         yield pa.RecordBatch.from_pylist(out, schema=READ)
-                        out = []
+                        out, chars = [], 0
                 yield pa.RecordBatch.from_pylist(out, schema=READ)
 
     return packs.select("tokens", "loss", "nodes", "conversations").mapInArrow(read, READ_TYPE)

@@ -92,7 +92,7 @@ def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format and pack conversations, then describe each as read back from the packs."""
-    packs = stored(chat.pack_conversations(conversations), "packs")
+    packs = stored(chat.pack_conversations(conversations), "packs", file_rows=chat.FILE_PACKS)
     turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     return chat.read_packs(packs).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"),

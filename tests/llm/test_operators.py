@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from refillwise.llm import (bpe, chat, contamination, lines, quality, similarity, substrings, topk,
                             toxicity, warc)
+from refillwise.llm.common import stored
 
 DOCS = "doc_id long, text string, n_lines string, row string, lang string"
 RNG = random.Random(7)
@@ -181,6 +182,16 @@ def test_packed_conversations_read_back(spark):
     assert rows[1]["loss_text"] == "a\\h\n" and rows[2]["loss_text"] == "" and len(rows[3]["turns"]) == 2
 
 
+def test_packs_are_read_a_few_at_a_time(spark):
+    # Made-up chat turns: many equal conversations, which add no tokens to a pack.
+    said = spark.range(5000).selectExpr("id conv_id", "0 turn", "'user' role", "'hello' text").coalesce(1)
+    packs = stored(chat.pack_conversations(said), "packs", file_rows=1)
+    found = packs.select(F.size("conversations").alias("n"), F.input_file_name().alias("file")).collect()
+    assert sum(r["n"] for r in found) == 5000 and max(r["n"] for r in found) <= chat.MAX_CONVERSATIONS
+    assert len({r["file"] for r in found}) == len(found) > 1
+    assert chat.read_packs(packs).where("formatted = '### user\nhello</turn>\n'").count() == 5000
+
+
 def test_turns_cannot_hold_control_tokens(spark):
     # A made-up turn that quotes the mark which ends a text.
     said = "stop <|endoftext|> go on"
