@@ -36,6 +36,20 @@ def test_holdout_prefix_matches_separate_fit(spark, data):
     assert trials.where(F.col("is_best")).count() == 1
 
 
+def test_models_are_scored_in_groups_of_bounded_size(spark, data, monkeypatch):
+    train, _, feats = data
+    held, real = [], tuning.ensembles
+    monkeypatch.setattr(tuning, "ensembles", lambda grown, fits, *a, **k: held.append(fits) or real(
+        grown, fits, *a, **k))
+    grid = {**GRID, "learning_rate": [0.1, 0.2, 0.3]}
+    whole = tuning.tune_cv(spark, train, feats, grid=grid).collect()
+    assert held == [list(range(9))]
+    monkeypatch.setattr(tuning, "MAX_NODES", 2 * 3 * 4 * 8)
+    held.clear()
+    assert tuning.tune_cv(spark, train, feats, grid=grid).collect() == whole
+    assert held == [[0, 1, 2, 3, 4, 5], [6, 7, 8]]
+
+
 def test_a_split_takes_the_largest_gain(data):
     rng = np.random.default_rng(1)
     x = rng.integers(0, 9, (120, 3)).astype(float)
