@@ -120,3 +120,12 @@ def test_first_of_equal_trials_wins(spark):
     rows = tuning.trials_frame(spark, trials, [0.7, 0.7])
     assert [r["is_best"] for r in rows.orderBy("trial").collect()] == [True, False]
     assert tuning.best_settings(rows) == trials[0]
+
+
+def test_a_sample_is_drawn_from_few_rows(spark):
+    rows = spark.range(100_000).withColumn("place", F.xxhash64("id"))
+    few = binned.lowest(rows, F.col("place"), 5000)
+    assert 5000 <= few.count() < 8000
+    first = rows.orderBy("place").limit(5000)
+    assert few.orderBy("place").limit(5000).exceptAll(first).count() == 0
+    assert binned.lowest(rows, F.col("place"), 100_000).count() == 100_000
