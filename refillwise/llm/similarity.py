@@ -15,12 +15,21 @@ and robust set similarity join"):
    tokens there move on together, into a bucket of their own. Small buckets are
    compared by brute force, larger ones split again.
 3. Runs with other draws repeat this until a pair at the threshold is found
-   with probability ``recall``, whatever its sketches happen to share. A large bucket that hardly shrinks when it
+   with probability ``recall``. A large bucket that hardly shrinks when it
    splits holds near copies of one text, most of them linked to each other; it
    is compared in random parts, which link up over the runs.
-4. The sketches only propose neighbourhoods. Inside each of them the full sets
-   are compared exactly, in blocks of bounded size. A task reports how many links
-   a text has there and one link that connects it, never all pairs.
+4. The sketches only propose neighbourhoods. Links between two neighbourhoods
+   are found without chance: linked sets share most groups, so they also share
+   some of their first ones in any fixed order (Chaudhuri, Ganti and Kaushik, "A
+   primitive operator for similarity joins in data cleaning"). Few sets share
+   that many with another neighbourhood; these are compared wherever they share
+   one of their rarest groups, and neighbourhoods with a link become one.
+5. Inside each neighbourhood the full sets are compared exactly, in blocks of
+   bounded size. A task reports how many links a text has there and one link that
+   connects it, never all pairs.
+
+So every link is found; ``recall`` only sets how many the sketches leave to the
+fourth step.
 
 Defined results: a text without words (or null) is linked to none. Rows
 without an id belong to a class like others but do not name it. Repeated rows
@@ -87,18 +96,43 @@ def search_effort(threshold: float, recall: float, depth: int = 3) -> tuple[int,
     return least, runs
 
 
-def _sketch_rows(size: int):
+def _lists(sets: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, sets)])
+    return pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()),
+                                    pa.array(np.concatenate([*sets, np.empty(0, np.int64)])))
+
+
+def least_common(size: int, threshold: float) -> int:
+    """Groups that a set of ``size`` groups shares at least with any set linked to it."""
+    return math.ceil(threshold * size * (1 - 1e-12))
+
+
+def least_early(size: int, threshold: float) -> int:
+    """Groups that two linked sets of at least ``size`` groups share among their first ones."""
+    return 1 + (least_common(size, threshold) - 1) // 8
+
+
+def first_groups(groups: np.ndarray, threshold: float) -> np.ndarray:
+    """The first groups of a set, of which any linked set has some among its own first."""
+    n = len(groups)
+    return groups[:n - least_common(n, threshold) + least_early(n, threshold)] if n else groups
+
+
+def _sketch_rows(size: int, threshold: float):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sketches = [], []
+            nodes, sketches, firsts, needed = [], [], [], []
             for text in batch.column("text"):
                 groups = shingles(text.as_py() or "", size)
                 nodes.append(xxhash.xxh3_64_intdigest(groups.tobytes()) - (1 << 63)
                              if len(groups) else None)
                 sketches.append(minhashes(groups).tobytes() if len(groups) else b"")
+                firsts.append(first_groups(groups, threshold).view(np.int64))
+                needed.append(least_early(least_common(len(groups), threshold), threshold))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("version"), pa.array(nodes, type=pa.int64()),
-                 pa.array(sketches, type=pa.binary())], names=["version", "node", "sketch"])
+                 pa.array(sketches, type=pa.binary()), _lists(firsts), pa.array(needed, type=pa.int32())],
+                names=["version", "node", "sketch", "firsts", "needed"])
 
     return sketch
 
@@ -261,15 +295,63 @@ def _compare_rows(threshold: float):
 
 def _tokens(size: int) -> Callable[[Column | str], Column]:
     def tokens(texts: pa.Array) -> pa.Array:
-        sets = [shingles(t.as_py() or "", size).view(np.int64) for t in texts]
-        ends = np.cumsum([0, *map(len, sets)])
-        return pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()),
-                                        pa.array(np.concatenate([*sets, np.empty(0, np.int64)])))
+        return _lists([shingles(t.as_py() or "", size).view(np.int64) for t in texts])
 
     tokens.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(tokens, "array<long>")
 
 
+def exact_links(members: DataFrame, threshold: float) -> DataFrame:
+    """Compare all sets of each ``root``: ``node``, a set ``near`` it and its ``links`` there.
+
+    ``members`` has ``root``, ``node``, ``texts``, ``block``, ``blocks`` and ``tokens``.
+    """
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    pairs = members.select("root", "node", "texts", "block", "tokens", other.alias("other")).select(
+        "root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        "node", "texts", "block", "tokens")
+    return _groups(pairs, ["root", "low", "high"], _compare_rows(threshold),
+                   "node long, near long, links long")
+
+
+def in_blocks(members: DataFrame) -> DataFrame:
+    """``members`` (``root``, ``node``) with the ``block`` of each and the ``blocks`` of its root."""
+    blocks = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    return members.join(stored(blocks, "blocks"), "root").withColumn(
+        "block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+
+
+def _in_several(rows: DataFrame) -> DataFrame:
+    """Tokens that sets of more than one neighbourhood have, and in how many sets."""
+    return rows.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                     F.count("*").alias("n")).where("low < high").select("token", "n")
+
+
+def links_between(texts: DataFrame, sets: DataFrame, near: DataFrame, threshold: float,
+                  size: int) -> DataFrame:
+    """Linked sets (``node``, ``near``) that connect the neighbourhoods with a link between them."""
+    placed = sets.join(near, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    early = placed.select("node", "root", F.explode("firsts").alias("token"))
+    hits = (early.join(stored(_in_several(early), "early-groups"), "token")
+            .groupBy("node").agg(F.count("*").alias("hits")))
+    close = stored(placed.join(hits, "node").where("hits >= needed").select("node", "root", "version"), "close")
+    whole = stored(texts.join(close, "version").dropDuplicates(["node"])
+                   .select("node", "root", _tokens(size)("text").alias("tokens")), "close-sets")
+
+    words = whole.select("node", "root", F.explode("tokens").alias("token"))
+    common = (words.join(stored(_in_several(words), "common-groups"), "token").groupBy("node", "root")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("common")))
+    least = F.ceil(F.size("tokens") * F.lit(threshold * (1 - 1e-12))).cast("int")
+    spare = F.size("common") - least
+    rare = stored(common.join(whole.select("node", "tokens"), "node").where(spare >= 0).select(
+        "node", "root", F.explode(F.slice("common", F.lit(1), spare + 1)).alias("word"))
+        .select("node", "root", "word.token"), "rare-groups")
+    meeting = rare.join(_in_several(rare).select("token"), "token").select(F.col("token").alias("root"), "node")
+    members = in_blocks(stored(meeting, "meeting")).join(whole.select("node", "tokens"), "node")
+    return exact_links(members.withColumn("texts", F.lit(1).cast("long")), threshold) \
+        .where("node != near").select("node", "near").distinct()
+
+
 def similarity_classes(docs: DataFrame, threshold: float = 0.8, size: int = 5,
                        recall: float = 0.995, doc_id: str = "doc_id",
                        text: str = "text") -> DataFrame:
@@ -280,26 +362,23 @@ def similarity_classes(docs: DataFrame, threshold: float = 0.8, size: int = 5,
     ``is_first`` marks the document that gives its class the id.
     """
     texts = docs.select(F.xxhash64(text).alias("version"), F.col(text).alias("text"))
-    coded = stored(texts.mapInArrow(_sketch_rows(size), "version long, node long, sketch binary")
-                   .where("node is not null").groupBy("version", "node")
-                   .agg(F.first("sketch").alias("sketch")), "sketches")
-    sets = stored(coded.groupBy("node").agg(F.first("sketch").alias("sketch"),
-                                            F.min("version").alias("version"),
-                                            F.count("*").alias("texts")), "sets")
+    coded = stored(texts.mapInArrow(_sketch_rows(size, threshold), "version long, node long, sketch binary, "
+                                    "firsts array<long>, needed int")
+                   .where("node is not null").dropDuplicates(["version", "node"]), "sketches")
+    sets = stored(coded.groupBy("node").agg(
+        *(F.first(c).alias(c) for c in ("sketch", "firsts", "needed")),
+        F.min("version").alias("version"), F.count("*").alias("texts")), "sets")
     near = stored(neighbourhoods(sets.select("node", "sketch"), threshold, recall), "near")
+    between = stored(links_between(texts, sets.select("node", "version", "firsts", "needed"), near,
+                                   threshold, size), "links-between")
+    if not between.isEmpty():
+        near = stored(connected_components(near.select(F.col("node").alias("a"), F.col("root").alias("b"))
+                                           .unionAll(between)), "near")
 
-    blocks = near.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    member = (near.join(stored(blocks, "blocks"), "root")
-              .join(sets.select("node", "version", "texts"), "node")
-              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))))
+    member = in_blocks(near).join(sets.select("node", "version", "texts"), "node")
     one_text = texts.join(member, "version").dropDuplicates(["node"]) \
         .select("root", "node", "texts", "block", "blocks", _tokens(size)("text").alias("tokens"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    pairs = one_text.select("root", "node", "texts", "block", "tokens", other.alias("other")).select(
-        "root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "node", "texts", "block", "tokens")
-    links = stored(_groups(pairs, ["root", "low", "high"], _compare_rows(threshold),
-                           "node long, near long, links long"), "links")
+    links = stored(exact_links(one_text, threshold), "links")
     classes = connected_components(links.select(F.col("node").alias("a"), F.col("near").alias("b")))
     same_set = sets.where("texts > 1").select("node", (F.col("texts") - 1).alias("links"))
     counts = (links.select("node", "links").unionAll(same_set)

@@ -113,6 +113,23 @@ def test_contamination_counts_words_inside_passages(spark, docs):
     assert rows[0]["n_words"] == 0 and not rows[0]["contaminated"]
 
 
+def test_links_are_found_whatever_the_sketches_share(spark):
+    """Pairs at the threshold whose sketches have too few tokens in common."""
+    rng, pairs = random.Random(3), []
+    least = similarity.search_effort(0.8, 0.995)[0]
+    while len(pairs) < 3:
+        words = [f"{rng.random():.9f}"[2:] for _ in range(104)]
+        two = " ".join(words[:-10]), " ".join(words[10:])
+        a, b = map(similarity.shingles, two)
+        assert len(set(a) & set(b)) >= 0.8 * len(set(a) | set(b))
+        if (similarity.minhashes(a) == similarity.minhashes(b)).sum() < least:
+            pairs.append(two)
+    rows = [(2 * i + j, text) for i, two in enumerate(pairs) for j, text in enumerate(two)]
+    found = similarity.similarity_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r["doc_id"], r["class_id"], r["n_links"]) for r in found.collect()} == \
+        {(i, i - i % 2, 1) for i in range(6)}
+
+
 def test_near_copies_share_a_class(docs):
     rows = {r["doc_id"]: r for r in similarity.similarity_classes(docs).collect()}
     assert rows[9]["class_id"] == rows[20]["class_id"] == rows[21]["class_id"] == 9
