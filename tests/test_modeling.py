@@ -28,3 +28,16 @@ def test_changed_tables_are_studied_anew(spark, tmp_path, monkeypatch):
     assert modeling.study(spark, str(tmp_path)) is first
     spark.range(1).write.mode("append").parquet(f"{tmp_path}/order_lines.parquet")
     assert modeling.study(spark, str(tmp_path)) is not first
+
+
+def test_margins_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    margins = spark.range(20).selectExpr("id % 2 AS round", "id % 3 % 2 AS active_flag", "id - 9.5D AS margin")
+    rows = modeling.round_metrics(margins.mapInPandas(counted, margins.schema), "active_flag", ["round"]).collect()
+    assert len(rows) == 2 and seen.value == 20
