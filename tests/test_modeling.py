@@ -41,3 +41,10 @@ def test_margins_are_worked_out_once(spark):
     margins = spark.range(20).selectExpr("id % 2 AS round", "id % 3 % 2 AS active_flag", "id - 9.5D AS margin")
     rows = modeling.round_metrics(margins.mapInPandas(counted, margins.schema), "active_flag", ["round"]).collect()
     assert len(rows) == 2 and seen.value == 20
+
+
+def test_a_fit_reads_few_partitions(spark):
+    rows = spark.range(0, 1000, 1, 100)
+    few = boosting.for_fitting(rows)
+    assert few.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert few.count() == 1000
