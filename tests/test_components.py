@@ -49,6 +49,25 @@ def test_components_are_fitted_on_train_customers_and_saved_by_split(spark, stud
     assert np.allclose(list(train), 0, atol=1e-9)
 
 
+def test_validation_rounds_are_scored_once(spark, study, monkeypatch):
+    seen, margins_frame = spark.sparkContext.accumulator(0), FittedTrees.margins_frame
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def counting(self, df, keys, cumulative=False):
+        out = margins_frame(self, df, keys, cumulative)
+        return out.mapInPandas(counted, out.schema) if cumulative else out
+
+    monkeypatch.setattr(FittedTrees, "margins_frame", counting)
+    monkeypatch.setattr(modeling.boosting, "CLASSIFIER_DEFAULTS", {"maxIter": 3, "maxDepth": 2})
+    scored, rounds = modeling.train_on_components(study, 2)
+    assert seen.value == 40 * 3 and 1 <= rounds <= 3
+    assert scored.where("split = 'validation'").count() == 40
+
+
 def test_first_trees_equal_the_running_total(spark):
     leaf = dict(feature=np.array([0, -1, -1]), threshold=np.array([0.5, 0, 0]), left=np.array([1, -1, -1]),
                 right=np.array([2, -1, -1]), cover=np.array([2.0, 1, 1]), gain=np.zeros(3))
