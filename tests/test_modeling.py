@@ -30,19 +30,32 @@ def test_changed_tables_are_studied_anew(spark, tmp_path, monkeypatch):
     assert modeling.study(spark, str(tmp_path)) is not first
 
 
-def test_margins_are_worked_out_once(spark):
-    seen = spark.sparkContext.accumulator(0)
-
-    def counted(batches):
+def counted(rows, seen):
+    """The rows, added to ``seen`` whenever they are worked out."""
+    def count(batches):
         for batch in batches:
             seen.add(len(batch))
             yield batch
+    return rows.mapInPandas(count, rows.schema)
 
+
+def test_margins_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
     margins = spark.range(20).selectExpr("id % 2 AS round", "id % 3 % 2 AS active_flag", "id - 9.5D AS margin")
-    rows = modeling.round_metrics(margins.mapInPandas(counted, margins.schema), "active_flag", ["round"]).collect()
+    rows = modeling.round_metrics(counted(margins, seen), "active_flag", ["round"]).collect()
     assert len(rows) == 2 and seen.value == 20
 
 
+def test_both_split_metrics_come_from_one_scoring(spark):
+    seen = spark.sparkContext.accumulator(0)
+    table = spark.range(20).selectExpr("IF(id < 10, 'validation', 'test') AS split",
+                                       "id % 2 AS active_flag", "id % 2 - 0.5D AS margin")
+    fitted = SimpleNamespace(margins_frame=lambda rows, keys: counted(rows.select(*keys, "margin"), seen))
+    rows = modeling.split_metrics(SimpleNamespace(table=table, label="active_flag"), fitted).collect()
+    assert {tuple(r) for r in rows} == {(s, m, 1.0) for s in ("validation", "test") for m in ("accuracy", "roc_auc")}
+    assert seen.value == 20
+
+
 def test_a_fit_reads_few_partitions(spark):
     rows = spark.range(0, 1000, 1, 100)
     few = boosting.for_fitting(rows)
